@@ -6,7 +6,7 @@ generation on every executor; no Python UDF is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklens.functions.text import strip
@@ -29,32 +29,39 @@ def round_half_even(c: Column, places: int) -> Column:
     return F.when(F.abs(c) < 1e15, F.rint(c * scale) / scale).otherwise(c)
 
 
-def parse_value(raw: Column, places: int | None = 4) -> Column:
-    """Parse export value text into ``struct(number double, flag string)``.
+def with_parsed_value(df: DataFrame, raw: str, number: str = "number", flag: str = "value_flag",
+                      places: int | None = 4) -> DataFrame:
+    """Add ``number`` and ``flag`` columns parsed from the export value text ``raw``.
 
     Blank, null and the missing tokens give flag ``missing``. Otherwise commas, the
     currency symbols ``$ € £`` and white space are removed; a text wholly in
     parentheses is negated; a trailing ``%`` divides by 100; what remains must be a
     plain decimal number, else flag ``invalid_cast``. Numbers are rounded to
-    ``places`` decimals (half to even)."""
-    t = strip(raw)
-    missing = raw.isNull() | F.lower(t).isin(MISSING_TOKENS)
-    s0 = F.regexp_replace(t, r"(?U)[,$€£\s]", "")
-    pct0 = s0.endswith("%")
-    s1 = F.when(pct0, F.regexp_replace(s0, r"%$", "")).otherwise(s0)
-    neg = s1.rlike(r"^\(.*\)$")
-    s2 = F.when(neg, F.regexp_extract(s1, r"^\((.*)\)$", 1)).otherwise(s1)
-    pct1 = (~pct0) & s2.endswith("%")
-    s3 = F.when(pct1, F.regexp_replace(s2, r"%$", "")).otherwise(s2)
-    ok = s3.rlike(PLAIN_NUMBER)
-    num = s3.try_cast("double")
-    num = F.when(neg, -num).otherwise(num)
-    num = F.when(pct0 | pct1, num / 100.0).otherwise(num)
+    ``places`` decimals (half to even). Each step is its own projection, so the
+    expression tree stays linear in the number of steps."""
+    tmp = [f"__pv{i}" for i in range(5)]
+    t, s0, s1, s2, s3 = tmp
+    out = df.withColumn(t, strip(F.col(raw)))
+    out = out.withColumn(s0, F.regexp_replace(F.col(t), r"(?U)[,$€£\s]", ""))
+    out = out.withColumn(s1, F.struct(F.col(s0).endswith("%").alias("pct"),
+                                      F.regexp_replace(F.col(s0), r"%$", "").alias("s")))
+    out = out.withColumn(s2, F.struct(
+        F.col(s1)["pct"].alias("pct"), F.col(s1)["s"].rlike(r"^\(.*\)$").alias("neg"),
+        F.regexp_replace(F.col(s1)["s"], r"^\((.*)\)$", "$1").alias("s")))
+    out = out.withColumn(s3, F.struct(
+        (F.col(s2)["pct"] | F.col(s2)["s"].endswith("%")).alias("pct"), F.col(s2)["neg"].alias("neg"),
+        F.regexp_replace(F.col(s2)["s"], r"%$", "").alias("s")))
+    v = F.col(s3)
+    missing = F.col(raw).isNull() | F.lower(F.col(t)).isin(MISSING_TOKENS)
+    ok = v["s"].rlike(PLAIN_NUMBER)
+    num = v["s"].try_cast("double")
+    num = F.when(v["neg"], -num).otherwise(num)
+    num = F.when(v["pct"], num / 100.0).otherwise(num)
+    out = out.withColumn(flag, F.when(missing, F.lit("missing")).when(~ok, F.lit("invalid_cast")))
+    out = out.withColumn(number, F.when(F.col(flag).isNull(), num))
     if places is not None:
-        num = round_half_even(num, places)
-    number = F.when(~missing & ok, num)
-    flag = F.when(missing, F.lit("missing")).when(~ok, F.lit("invalid_cast"))
-    return F.struct(number.alias("number"), flag.alias("flag"))
+        out = out.withColumn(number, round_half_even(F.col(number), places))
+    return out.drop(*tmp)
 
 
 def parse_float_text(raw: Column) -> Column:

@@ -8,7 +8,7 @@ so resolving a week is a pure column expression (no calendar table, no join).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Week spellings accepted by the resolver (all matched on trimmed, lower-cased text).
@@ -120,3 +120,40 @@ def normalize_week_label(text: Column) -> Column:
         t.rlike(SIX_DIGITS), F.regexp_extract(t, SIX_DIGITS, 2)).cast("int")
     return F.when((num >= 1) & (num <= 53),
                   F.concat(year, F.lit("W"), F.lpad(num.cast("string"), 2, "0")))
+
+
+def with_week(df: DataFrame, text: str, dominant_year: str | None = None, prefix: str = "") -> DataFrame:
+    """Add ``week_start``, ``week_end``, ``week_label``, ``fiscal_year`` and
+    ``fiscal_week`` (prefixed by ``prefix``) resolved from the week text column
+    ``text`` by the rules of :func:`week_start_of_text`.
+
+    Each step (normalised text, matched rule, date or year and number, start, label
+    parts) is its own flat projection, so generated code stays small and compiles."""
+    tmp = ["__wk_t", "__wk_kind", "__wk_d", "__wk_y", "__wk_n", "__wk_s", "__wk_fy", "__wk_fn"]
+    t, kind, d, y, n, st, fy, fn = tmp
+    dom = F.col(dominant_year).cast("int") if dominant_year else F.lit(None).cast("int")
+    out = df.withColumn(t, F.lower(F.regexp_replace(F.col(text), r"(?U)^\s+|\s+$", "")))
+    out = out.withColumn(kind, week_kind(F.col(t)))
+    tc, kc = F.col(t), F.col(kind)
+    out = out.withColumn(d, F.when(kc == "iso_date", F.try_to_date(tc, "yyyy-MM-dd")).when(
+        kc == "range", F.try_to_date(F.regexp_extract(tc, r"^(\d{1,2}/\d{1,2}/\d{4})", 1), "M/d/yyyy")))
+    yw_y = (F.when(tc.rlike(YEAR_W_NUM), F.regexp_extract(tc, YEAR_W_NUM, 1))
+            .when(tc.rlike(W_NUM_YEAR), F.regexp_extract(tc, W_NUM_YEAR, 2))
+            .when(tc.rlike(SIX_DIGITS), F.regexp_extract(tc, SIX_DIGITS, 1)))
+    yw_n = (F.when(tc.rlike(YEAR_W_NUM), F.regexp_extract(tc, YEAR_W_NUM, 2))
+            .when(tc.rlike(W_NUM_YEAR), F.regexp_extract(tc, W_NUM_YEAR, 1))
+            .when(tc.rlike(SIX_DIGITS), F.regexp_extract(tc, SIX_DIGITS, 2)))
+    out = out.withColumn(y, F.when(kc == "year_week", yw_y.try_cast("int")).when(kc == "week_only", dom))
+    out = out.withColumn(n, F.when(kc == "year_week", yw_n.try_cast("int")).when(
+        kc == "week_only", F.regexp_extract(tc, WEEK_ONLY, 1).try_cast("int")))
+    out = out.withColumn(st, F.when(F.col(d).isNotNull(), sunday_on_or_before(F.col(d))).otherwise(
+        week_start_of_year_num(F.col(y), F.col(n))))
+    out = out.withColumn(fy, F.year(F.col(st)))
+    out = out.withColumn(fn, (F.datediff(F.col(st), year_first_sunday(F.col(fy))) / 7 + 1).cast("int"))
+    out = out.withColumn(prefix + "week_start", F.col(st))
+    out = out.withColumn(prefix + "week_end", F.date_add(F.col(st), 6))
+    out = out.withColumn(prefix + "week_label", F.when(F.col(st).isNotNull(), F.concat(
+        F.col(fy).cast("string"), F.lit("W"), F.lpad(F.col(fn).cast("string"), 2, "0"))))
+    out = out.withColumn(prefix + "fiscal_year", F.col(fy))
+    out = out.withColumn(prefix + "fiscal_week", F.col(fn))
+    return out.drop(*tmp)

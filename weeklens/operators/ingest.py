@@ -25,8 +25,8 @@ from weeklens.functions.text import (
     title_case,
     vendor_code_clean,
 )
-from weeklens.functions.values import parse_value
-from weeklens.functions.weeks import week_kind, week_start_of_text, week_struct
+from weeklens.functions.values import with_parsed_value
+from weeklens.functions.weeks import week_kind, with_week
 
 # Header keys (lower-cased alphanumerics) that name the identifier columns of wide files.
 VENDOR_HEADER_KEYS = ["vendor", "vendorcode", "suppliercode", "vendorid"]
@@ -278,16 +278,17 @@ def dominant_year(week_texts: DataFrame, text_col: str = "week_text") -> DataFra
     of distinct date-range texts, ties to the later year; when there is no range
     text, the most frequent year among all resolvable dated texts."""
     t = week_texts.select(F.col(text_col).alias("w")).filter(F.col("w").isNotNull()).distinct()
-    t = t.select(week_kind(strip(F.col("w"))).alias("kind"),
-                 F.year(week_start_of_text(strip(F.col("w")), F.lit(None))).alias("y"))
-    t = t.filter(F.col("y").isNotNull() & (F.col("kind") != "week_only"))
+    t = with_week(t.withColumn("kind", week_kind(strip(F.col("w")))), "w").select(
+        "kind", F.col("fiscal_year").alias("y"))
     by_year = t.groupBy("y").agg(
-        F.count_if(F.col("kind") == "range").alias("n_range"), F.count(F.lit(1)).alias("n_all")
+        F.count_if(F.col("kind") == "range").alias("n_range"),
+        F.count_if(F.col("kind") != "week_only").alias("n_all"),
     )
+    known = F.col("y").isNotNull()
     return by_year.agg(
         F.coalesce(
-            F.max_by("y", F.when(F.col("n_range") > 0, F.struct("n_range", "y"))),
-            F.max_by("y", F.struct("n_all", "y")),
+            F.max_by("y", F.when(known & (F.col("n_range") > 0), F.struct("n_range", "y"))),
+            F.max_by("y", F.when(known & (F.col("n_all") > 0), F.struct("n_all", "y"))),
         ).alias("dominant_year")
     )
 
@@ -303,17 +304,18 @@ def resolve_weeks(week_texts: DataFrame, text_col: str = "week_text",
     if dominant is None:
         dominant = dominant_year(t)
     t = t.crossJoin(F.broadcast(dominant))  # one row
-    start = week_start_of_text(strip(F.col("week_text")), F.col("dominant_year"))
-    return t.select("week_text", week_struct(start).alias("w")).select("week_text", "w.*")
+    # The lookup has one row per distinct spelling. Persisting it keeps the optimizer
+    # from pushing null tests on its outputs back into the resolver expressions,
+    # which would copy the whole rule set into one oversized generated method.
+    return with_week(t, "week_text", "dominant_year").select(
+        "week_text", "week_start", "week_end", "week_label", "fiscal_year", "fiscal_week").persist()
 
 
 # ------------------------------------------------------------------------- values
 
 def parse_values(rows: DataFrame, places: int | None = 4) -> DataFrame:
     """Per export row: the value text as a number and why it is missing or invalid."""
-    p = parse_value(F.col("value"), places)
-    return rows.select("file_id", "file_row", "value", p["number"].alias("number"),
-                       p["flag"].alias("value_flag"))
+    return with_parsed_value(rows.select("file_id", "file_row", "value"), "value", "number", "value_flag", places)
 
 
 def value_flags(rows: DataFrame, registry: DataFrame, aliases: DataFrame,
@@ -322,9 +324,7 @@ def value_flags(rows: DataFrame, registry: DataFrame, aliases: DataFrame,
     ``zero_from_source`` when every row of its file is missing, null or zero and its
     canonical metric is not allow-listed. The per-file test is an aggregation joined
     back (one row per file), so a huge file never lands in one task."""
-    p = parse_value(F.col("value"))
-    r = rows.select("file_id", "file_row", "metric", p["number"].alias("number"),
-                    p["flag"].alias("flag"))
+    r = with_parsed_value(rows.select("file_id", "file_row", "metric", "value"), "value", "number", "flag")
     zero_like = (F.col("flag") == "missing") | (F.col("number") == 0)
     per_file = r.groupBy("file_id").agg(F.bool_and(F.coalesce(zero_like, F.lit(False))).alias("all_zero"))
     cm = canonicalize_metrics(rows.select(F.col("metric").alias("metric_text")), registry, aliases)
@@ -377,14 +377,14 @@ def resolve_candidates(cands: DataFrame, vendor_dim: DataFrame, registry: DataFr
     c = (c.join(dim, "asin_c", "left")
           .join(metrics, "metric_text", "left")
           .join(weeks, "week_text", "left"))
-    p = parse_value(F.col("value"))
+    c = with_parsed_value(c, "value", "number", "value_flag")
     out = c.select(
         "file_id", "file_row", "col_no", "loaded_at",
         F.coalesce(F.col("m_code"), vendor_code_clean(F.col("vendor"))).alias("vendor_code"),
         F.col("m_name").alias("vendor_name"),
         F.col("asin_c").alias("asin"),
         "metric", "week_label", "week_start", "week_end",
-        p["number"].alias("value"), p["flag"].alias("value_flag"),
+        F.col("number").alias("value"), "value_flag",
     )
     return out.filter(F.col("vendor_code").isNotNull() & F.col("metric").isNotNull()
                       & F.col("week_start").isNotNull())
@@ -526,11 +526,7 @@ def fact_validation(rows: DataFrame, vendor_master: DataFrame, registry: DataFra
     dominant = dominant_year(rows.select(F.col("week").alias("week_text")))
     weeks = resolve_weeks(rows.select(F.col("week").alias("week_text")), "week_text", dominant)
     r = rows.join(weeks.select(F.col("week_text").alias("week"), "week_start"), "week", "left")
-    p = parse_value(F.col("value"))
-    base = r.select(
-        "*",
-        p["flag"].alias("flag"),
-    )
+    base = with_parsed_value(r, "value", "number", "flag")
     counts = base.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("metric").isNull() | (strip(F.col("metric")) == "")).alias("null_metric"),

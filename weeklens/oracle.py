@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what some jobs return, over the raw tables registered as
+views under their names. Used by the tests as an independent implementation."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -61,3 +61,11 @@ def ensure_parent(path: str) -> None:
     lp = local_path(path)
     if lp is not None:
         os.makedirs(os.path.dirname(lp) or ".", exist_ok=True)
+
+
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a directory, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
