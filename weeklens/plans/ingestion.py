@@ -16,15 +16,50 @@ from weeklens.sources.sinks import append_rows, write_facts, write_table
 from weeklens.sources.tables import Exports
 
 
-def facts_of(spark: SparkSession, folder: str, tokens: Sequence[str] = ()) -> DataFrame:
-    """The clean weekly fact table of a delivery folder."""
+FACT_INPUTS = ("export_files", "export_rows", "wide_cells", "vendor_master", "metric_registry", "metric_aliases")
+
+
+def compute_facts(spark: SparkSession, folder: str, tokens: Sequence[str] = ()) -> DataFrame:
+    """The clean weekly fact table of a delivery folder, as one lazy plan."""
     x = Exports(spark, folder)
     return ingest.clean_facts(x.files, x.rows, x.cells, x.vendor_master, x.registry, x.aliases, tokens)
 
 
+def _inputs_signature(spark: SparkSession, folder: str, tokens: Sequence[str]) -> str:
+    """Hash of the fact inputs' paths, sizes and modification times (and the options),
+    so a materialised fact table is reused only while its inputs are unchanged."""
+    import hashlib
+
+    from weeklens import __version__
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [__version__, folder.rstrip("/"), "|".join(tokens)]
+    for name in FACT_INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
+
+
+def facts_of(spark: SparkSession, folder: str, tokens: Sequence[str] = ()) -> DataFrame:
+    """The clean fact table, materialised once in the shared checkpoint folder and
+    read back. Downstream jobs reference the facts many times (both entity levels,
+    several aggregates); reading a written table cuts that lineage, so the raw
+    exports are parsed and deduplicated once instead of once per reference."""
+    from weeklens.session import checkpoint_dir, path_exists
+
+    path = f"{checkpoint_dir(spark).rstrip('/')}/weeklens-facts/{_inputs_signature(spark, folder, tokens)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        compute_facts(spark, folder, tokens).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*ingest.FACT_COLUMNS)
+
+
 def clean_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated weekly facts, one value per vendor, ASIN, metric and week."""
-    return facts_of(spark, folder)
+    return compute_facts(spark, folder)
 
 
 def source_priority(spark: SparkSession, folder: str, tokens: Sequence[str] = ()) -> DataFrame:
