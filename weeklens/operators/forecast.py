@@ -32,7 +32,7 @@ def weekly_series(facts: DataFrame) -> DataFrame:
     g = f.groupingSets(
         [["vendor_code", "asin", "metric", "week_start"], ["vendor_code", "metric", "week_start"]],
         "vendor_code", "asin", "metric", "week_start",
-    ).agg(F.grouping_id("asin").alias("gid"), F.sum("value").alias("value"))
+    ).agg(F.grouping("asin").alias("gid"), F.sum("value").alias("value"))
     level = F.when(F.col("gid") == 1, F.lit("vendor")).otherwise(F.lit("asin"))
     out = g.select(level.alias("level"), "vendor_code", "asin", "metric", "week_start", "value")
     return out.filter((F.col("level") == "vendor") | F.col("asin").isNotNull())
