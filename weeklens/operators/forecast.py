@@ -87,11 +87,11 @@ def drift_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] = HOR
                     F.lit("fallback").alias("method"))
 
 
-def _levels_expr(xs: F.Column, alpha: float) -> F.Column:
-    """Array of exponentially smoothed levels of ``xs`` (seeded by the first value)."""
-    return F.aggregate(
-        F.slice(xs, 2, 1 << 20), F.array(F.element_at(xs, 1)),
-        lambda acc, x: F.concat(acc, F.array(alpha * x + (1 - alpha) * F.element_at(acc, -1))))
+def _level_at(xs: F.Column, p, alpha: float) -> F.Column:
+    """Exponentially smoothed level after the first ``p`` values of ``xs`` (seeded by
+    the first value): a scalar fold, linear in ``p``."""
+    return F.aggregate(F.slice(xs, 2, p - 1), F.element_at(xs, 1),
+                       lambda acc, x: alpha * x + (1 - alpha) * acc)
 
 
 def _step_expr(xs: F.Column, m: F.Column, k: int = 4) -> F.Column:
@@ -106,7 +106,7 @@ def smoothing_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] =
                        alpha: float = 0.3) -> DataFrame:
     """Smoothed level + h x the mean of the last four weekly changes; method ``smoothing``."""
     a = series_arrays(series, cutoff)
-    a = a.withColumn("level_", F.element_at(_levels_expr(F.col("xs"), alpha), -1)).withColumn(
+    a = a.withColumn("level_", _level_at(F.col("xs"), F.col("n"), alpha)).withColumn(
         "step", _step_expr(F.col("xs"), F.col("n")))
     a = _horizons(a, horizons)
     h = F.col("horizon")
@@ -125,14 +125,13 @@ def backtest_mae(series: DataFrame, cutoff=None, k_max: int = 4, alpha: float =
     two points get no row."""
     a = series_arrays(series, cutoff)
     a = a.withColumn("k", F.least(F.lit(k_max), F.col("n") - 1)).filter(F.col("n") - F.col("k") >= 2)
-    a = a.withColumn("lv", _levels_expr(F.col("xs"), alpha))
     xs, n, k = F.col("xs"), F.col("n"), F.col("k")
     targets = F.sequence(n - k + 1, n)
     drift_err = F.transform(targets, lambda t: F.abs(
         F.element_at(xs, t) - (F.element_at(xs, t - 1)
                                + (F.element_at(xs, t - 1) - F.element_at(xs, 1)) / (t - 2))))
     smooth_err = F.transform(targets, lambda t: F.abs(
-        F.element_at(xs, t) - (F.element_at(F.col("lv"), t - 1) + _step_expr(xs, t - 1))))
+        F.element_at(xs, t) - (_level_at(xs, t - 1, alpha) + _step_expr(xs, t - 1))))
     a = a.select(*SERIES_KEY, "k", F.array(
         F.struct(F.lit("fallback").alias("method"), _mean(drift_err).alias("mae")),
         F.struct(F.lit("smoothing").alias("method"), _mean(smooth_err).alias("mae"))).alias("m"))
@@ -200,6 +199,17 @@ def series_reliability(series: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- per-series model fits
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Hash-partition points by series into a fixed number of partitions (the
+    session's shuffle partitions, at least twice the cores) so that the Python model
+    fits run on every core: the grouping that follows reuses this partitioning, and
+    adaptive execution does not merge a partition count that was asked for, as it
+    would merge the small-by-bytes but compute-heavy partitions of a plain group."""
+    spark = points.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return points.repartition(n, *SERIES_KEY)
+
+
 FIT_SCHEMA = ("level string, vendor_code string, asin string, metric string, horizon int, "
               "forecast_week date, forecast double, lower double, upper double, method string")
 
@@ -241,7 +251,8 @@ def seasonal_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] =
     distributed by Spark), with an interval of ± z residual deviations (80%)."""
     s = _points(series, cutoff)
     hs = tuple(int(h) for h in horizons)
-    return s.groupBy(*SERIES_KEY).applyInPandas(lambda pdf: _fit_seasonal(pdf, hs, fourier, z), FIT_SCHEMA)
+    return _spread(s).groupBy(*SERIES_KEY).applyInPandas(
+        lambda pdf: _fit_seasonal(pdf, hs, fourier, z), FIT_SCHEMA)
 
 
 def _sigmoid(a: np.ndarray) -> np.ndarray:
@@ -349,5 +360,5 @@ def sequence_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] =
     so reruns give the same forecasts."""
     s = _points(series, cutoff)
     hs = tuple(int(h) for h in horizons)
-    return s.groupBy(*SERIES_KEY).applyInPandas(
+    return _spread(s).groupBy(*SERIES_KEY).applyInPandas(
         lambda pdf: _fit_sequence(pdf, hs, window, units, epochs), FIT_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from weeklens.functions.values import clip_nonnull, inverse_normal_cdf
+from weeklens.functions.values import clip_nonnull, inverse_normal_cdf, safe_div
 
 SERIES = ["entity_id", "metric"]
 
@@ -302,7 +302,7 @@ def score_reliability(std: DataFrame, coverage: DataFrame, weights: DataFrame) -
     latest = weights.groupBy(*SERIES).agg(F.max_by("weight", "week_order").alias("w"))
     j = std.join(coverage, SERIES + ["week_order"], "left").join(latest, SERIES, "left")
     g = j.groupBy("entity_id", "week_order").agg(
-        (F.sum(F.col("w") * F.col("coverage")) / F.sum(F.when(F.col("coverage").isNotNull(), F.col("w"))))
+        safe_div(F.sum(F.col("w") * F.col("coverage")), F.sum(F.when(F.col("coverage").isNotNull(), F.col("w"))))
         .alias("weighted_coverage"),
         F.coalesce(F.var_samp("std_value"), F.lit(0.0)).alias("spread"),
     )
@@ -339,7 +339,7 @@ def score_integrity(std: DataFrame, weights: DataFrame, quality: DataFrame, feat
         "completeness_range": (F.col("completeness") < 0) | (F.col("completeness") > 1),
         "negative_recency": F.col("recency_weeks") < 0,
         "negative_weight": F.col("weight") < 0,
-        "trend_strength": F.abs(F.abs(F.col("slope")) / F.col("volatility") - F.col("trend_strength")) > 1e-4,
+        "trend_strength": F.abs(safe_div(F.abs(F.col("slope")), F.col("volatility")) - F.col("trend_strength")) > 1e-4,
     }
     agg = j.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()])
     stack = ", ".join(f"'{n}', {n}" for n in checks)
