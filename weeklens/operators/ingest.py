@@ -349,9 +349,9 @@ def long_candidates(rows: DataFrame) -> DataFrame:
     )
 
 
-def wide_candidates(cells: DataFrame) -> DataFrame:
+def wide_candidates(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Wide cells unpivoted into the common candidate shape."""
-    u = unpivot_wide(cells)
+    u = unpivot_wide(cells, headers=headers)
     return u.select(
         "file_id", "file_row", "col_no", "vendor", "asin", "metric_text",
         F.col("week_raw").alias("week_text"), "value", F.lit(None).cast("timestamp").alias("loaded_at"),
@@ -359,16 +359,19 @@ def wide_candidates(cells: DataFrame) -> DataFrame:
 
 
 def resolve_candidates(cands: DataFrame, vendor_dim: DataFrame, registry: DataFrame,
-                       aliases: DataFrame, dominant: DataFrame) -> DataFrame:
+                       aliases: DataFrame, dominant: DataFrame, metric_texts: DataFrame | None = None,
+                       week_texts: DataFrame | None = None) -> DataFrame:
     """Attach keys and parsed values to candidates and drop those without a vendor,
     metric or week.
 
     ``vendor_code`` is the master's code for the canonical ASIN when present, else
     the cleaned export vendor; ``asin`` is the canonical ASIN (null when blank);
-    metric and week come from the distinct-label lookups."""
-    metrics = canonicalize_metrics(cands, registry, aliases).select(
+    metric and week come from the distinct-label lookups, built from
+    ``metric_texts`` / ``week_texts`` when given (any superset of the candidates'
+    texts), else from the candidates themselves."""
+    metrics = canonicalize_metrics(cands if metric_texts is None else metric_texts, registry, aliases).select(
         "metric_text", F.col("metric").alias("metric"))
-    weeks = resolve_weeks(cands, "week_text", dominant).select(
+    weeks = resolve_weeks(cands if week_texts is None else week_texts, "week_text", dominant).select(
         "week_text", "week_start", "week_end", "week_label")
     canon = alnum_upper(F.col("asin"))
     c = cands.withColumn("asin_c", F.when(canon != "", canon))
@@ -426,10 +429,21 @@ def clean_facts(files: DataFrame, rows: DataFrame, cells: DataFrame, vendor_mast
 
 def fact_candidates(rows: DataFrame, cells: DataFrame, vendor_master: DataFrame,
                     registry: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All resolved candidates (long and wide), repeats included."""
-    cands = long_candidates(rows).unionByName(wide_candidates(cells))
+    """All resolved candidates (long and wide), repeats included.
+
+    Wide candidates take their metric and week text from their column header, so
+    the distinct-text lookups are built from the long rows' texts and the parsed
+    headers (one row per distinct header) rather than from the unpivoted cells:
+    the unpivot then runs once, for the candidates themselves."""
+    headers = parse_headers(cells)
+    cands = long_candidates(rows).unionByName(wide_candidates(cells, headers))
     dominant = dominant_year(rows.select(F.col("week").alias("week_text")))
-    return resolve_candidates(cands, vendor_master_dim(vendor_master), registry, aliases, dominant)
+    metric_cols = headers.filter("is_metric_column")
+    metric_texts = rows.select(F.col("metric").alias("metric_text")).unionByName(metric_cols.select("metric_text"))
+    week_texts = rows.select(F.col("week").alias("week_text")).unionByName(
+        metric_cols.select(F.col("week_raw").alias("week_text")))
+    return resolve_candidates(cands, vendor_master_dim(vendor_master), registry, aliases, dominant,
+                              metric_texts, week_texts)
 
 
 def restated_facts(files: DataFrame, rows: DataFrame, cells: DataFrame, vendor_master: DataFrame,
