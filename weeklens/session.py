@@ -14,13 +14,17 @@ OUTPUT_CONF = "spark.weeklens.output.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A folder of our own is set only when the session has none, as in local tests."""
+    A folder of our own is set only when the session has none and runs in local
+    mode, as in tests; a cluster session without the setting is an error, since a
+    machine-local folder is not visible to other executors and is lost with them."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         conf = tempfile.mkdtemp(prefix="weeklens-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
