@@ -9,18 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from weeklens.oracle import ORACLE_SQL
 from weeklens.plans import contract_load, ingestion, outlook, scoring
 
 TABLES = ["export_files", "export_rows", "wide_cells", "vendor_master", "product_master", "contract_loads",
           "metric_registry", "metric_aliases"]
 
 JOBS = {
-    "validate_asins": ingestion.validate_asins,
-    "source_priority": ingestion.source_priority,
-    "vendor_master_dim": ingestion.vendor_master_dim,
-    "normalize_week_labels": ingestion.normalize_week_labels,
-    "cast_contract_values": contract_load.cast_contract_values,
+    "validate_asins": (ingestion.validate_asins, ingestion.VALIDATE_ASINS_SQL),
+    "source_priority": (ingestion.source_priority, ingestion.SOURCE_PRIORITY_SQL),
+    "vendor_master_dim": (ingestion.vendor_master_dim, ingestion.VENDOR_MASTER_DIM_SQL),
+    "normalize_week_labels": (ingestion.normalize_week_labels, ingestion.NORMALIZE_WEEK_LABELS_SQL),
+    "cast_contract_values": (contract_load.cast_contract_values, contract_load.CAST_CONTRACT_VALUES_SQL),
+    "numeric_profile": (contract_load.numeric_profile, contract_load.NUMERIC_PROFILE_SQL),
 }
 
 
@@ -44,12 +44,13 @@ def rows_of(df_rows, cols):
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_oracle(spark, data_root, sample, name):
     folder = os.path.join(data_root, sample)
-    got = JOBS[name](spark, folder)
+    job, sql = JOBS[name]
+    got = job(spark, folder)
     cols = got.columns
-    cur = duck(folder).execute(ORACLE_SQL[name])
+    cur = duck(folder).execute(sql)
     names = [d[0] for d in cur.description]
     exp_rows = [dict(zip(names, r)) for r in cur.fetchall()]
     assert rows_of(got.collect(), cols) == rows_of(exp_rows, cols)

@@ -8,6 +8,37 @@ from weeklens.operators import contract
 from weeklens.sources.sinks import write_table
 from weeklens.sources.tables import Exports
 
+# DuckDB SQL over the raw tables (registered as views under their names) stating
+# what some of these jobs return; the tests compare the jobs with it.
+
+# Contract numbers read as doubles (decimal text, inf, infinity, nan).
+CAST_CONTRACT_VALUES_SQL = """
+SELECT load_row, {cols}
+FROM contract_loads
+""".format(cols=", ".join(
+    "CASE WHEN regexp_matches(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), "
+    "'^[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([e][+-]?[0-9]+)?|inf|infinity|nan)$') "
+    "THEN CAST(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) AS DOUBLE) END AS {c}".format(c=c)
+    for c in ["gms", "ordered_units", "shipped_units", "asp", "cp", "cppu", "gv", "net_ppm"]))
+
+
+# Profile of the finite cast values per numeric column; a column without any gets
+# a row with count 0 and null statistics. Quartiles interpolate linearly.
+NUMERIC_PROFILE_SQL = """
+WITH c AS ({cast}),
+names AS (SELECT * FROM (VALUES {names}) AS t("column")),
+l AS (UNPIVOT c ON {cols} INTO NAME "column" VALUE x),
+g AS (
+  SELECT "column", count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+         quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS p75,
+         max(x) AS max
+  FROM l WHERE isfinite(x) GROUP BY "column")
+SELECT n."column", coalesce(g.count, 0) AS count, g.mean, g.std, g.min, g.p25, g.median, g.p75, g.max
+FROM names n LEFT JOIN g ON n."column" = g."column"
+""".format(cast=CAST_CONTRACT_VALUES_SQL,
+           names=", ".join(f"('{c}')" for c in ["gms", "ordered_units", "shipped_units", "asp", "cp", "cppu", "gv",
+                                                 "net_ppm"]),
+           cols=", ".join(["gms", "ordered_units", "shipped_units", "asp", "cp", "cppu", "gv", "net_ppm"]))
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return Exports(spark, folder).contract

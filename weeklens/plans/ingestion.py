@@ -16,6 +16,66 @@ from weeklens.sources.sinks import append_rows, write_facts, write_table
 from weeklens.sources.tables import Exports
 
 
+# DuckDB SQL over the raw tables (registered as views under their names) stating
+# what some of these jobs return; the tests compare the jobs with it.
+
+# Canonical ASIN per distinct text with its validity and row count.
+VALIDATE_ASINS_SQL = """
+WITH t AS (
+  SELECT asin AS asin_text, regexp_replace(upper(asin), '[^A-Z0-9]', '', 'g') AS c, count(*) AS rows
+  FROM export_rows WHERE asin IS NOT NULL GROUP BY asin)
+SELECT asin_text, c AS asin_canonical, length(c) = 10 AS is_valid_asin,
+       CASE WHEN length(c) = 10 THEN NULL WHEN length(c) = 0 THEN 'empty'
+            ELSE 'length_' || CAST(length(c) AS VARCHAR) END AS invalid_reason,
+       rows
+FROM t
+"""
+
+# Load order of files with no priority tokens: by lower-cased name, then id.
+SOURCE_PRIORITY_SQL = """
+SELECT file_id, file_name, 0 AS priority,
+       row_number() OVER (ORDER BY lower(file_name), file_id) AS load_order
+FROM export_files
+"""
+
+# ASIN-to-vendor dimension: last master row per canonical key, with conflict counts.
+VENDOR_MASTER_DIM_SQL = """
+WITH v AS (
+  SELECT regexp_replace(upper(asin), '[^A-Z0-9]', '', 'g') AS asin_key,
+         regexp_replace(vendor_code, '^\\s+|\\s+$', '', 'g') AS code,
+         regexp_replace(vendor_name, '^\\s+|\\s+$', '', 'g') AS name, row_no, master_row
+  FROM vendor_master WHERE asin IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY asin_key ORDER BY row_no DESC, master_row DESC) AS rn
+  FROM v WHERE asin_key <> '')
+SELECT asin_key,
+       max(CASE WHEN rn = 1 THEN nullif(code, '') END) AS vendor_code,
+       max(CASE WHEN rn = 1 THEN nullif(name, '') END) AS vendor_name,
+       count(*) AS n_rows,
+       count(DISTINCT {'c': code, 'n': name}) AS n_assignments,
+       count(DISTINCT code) > 1 AS conflict
+FROM r GROUP BY asin_key
+"""
+
+# Year-week spellings rewritten to YYYYWnn, without a calendar lookup.
+NORMALIZE_WEEK_LABELS_SQL = """
+WITH t AS (SELECT DISTINCT week AS week_text FROM export_rows WHERE week IS NOT NULL),
+p AS (
+  SELECT week_text, lower(regexp_replace(week_text, '^\\s+|\\s+$', '', 'g')) AS s FROM t),
+m AS (
+  SELECT week_text,
+         CASE WHEN regexp_matches(s, '^(\\d{4})(\\s+|-)?w\\s*(\\d{1,2})$')
+                THEN regexp_extract(s, '^(\\d{4})', 1)
+              WHEN regexp_matches(s, '^\\d{6}$') THEN substr(s, 1, 4) END AS y,
+         CASE WHEN regexp_matches(s, '^(\\d{4})(\\s+|-)?w\\s*(\\d{1,2})$')
+                THEN CAST(regexp_extract(s, 'w\\s*(\\d{1,2})$', 1) AS INTEGER)
+              WHEN regexp_matches(s, '^\\d{6}$') THEN CAST(substr(s, 5, 2) AS INTEGER) END AS n
+  FROM p)
+SELECT week_text, CASE WHEN n BETWEEN 1 AND 53 THEN y || 'W' || lpad(CAST(n AS VARCHAR), 2, '0') END AS week_label
+FROM m
+"""
+
+
 FACT_INPUTS = ("export_files", "export_rows", "wide_cells", "vendor_master", "metric_registry", "metric_aliases")
 
 
