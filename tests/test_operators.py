@@ -130,3 +130,21 @@ def test_robust_z_and_percentile(spark):
     assert z["E4"] == 0.0 and math.isclose(z["E3"], 1.0)
     p = {r["entity_id"]: r["p"] for r in stats.percentile_standardize(inp).collect()}
     assert math.isclose(p["E2"], 2 / 3) and math.isclose(p["E4"], 0.75)
+
+
+def test_group_quantiles_match_percentile(spark):
+    import random
+
+    rng = random.Random(7)
+    # one dominant group, ties, nulls, a single-value group and a null key
+    rows = [("big", float(rng.randint(0, 50))) for _ in range(3000)]
+    rows += [("small", float(rng.random())) for _ in range(37)] + [("one", 4.0), ("small", None), (None, 2.0),
+                                                                    (None, 8.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    probs = (0.0, 0.01, 0.25, 0.5, 0.75, 0.98, 1.0)
+    got = {r["g"]: r["q"] for r in stats.group_quantiles(df, ["g"], "x", probs).collect()}
+    want = {r["g"]: r["q"] for r in df.filter(F.col("x").isNotNull()).groupBy("g").agg(
+        F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    assert set(got) == set(want) == {"big", "small", "one", None}
+    for g, q in want.items():
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[g], q)), g

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from weeklens.functions.text import alnum_upper, collapse_spaces, strip, title_case
 from weeklens.functions.values import parse_float_text
+from weeklens.operators.stats import group_quantiles
 
 # The contract: column name and type, in file order.
 CONTRACT = [
@@ -183,8 +184,8 @@ def numeric_profile(nums: DataFrame) -> DataFrame:
         F.col("x").isNotNull() & ~F.isnan("x") & (F.abs(F.col("x")) != float("inf")))
     g = long.groupBy("column").agg(
         F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("x").alias("max"))
+        F.min("x").alias("min"), F.max("x").alias("max")).join(
+        group_quantiles(long, ["column"], "x", (0.25, 0.5, 0.75)), "column", "left")
     cols = nums.sparkSession.createDataFrame([(c,) for c in NUMERIC], "column string")
     return cols.join(g, "column", "left").select(
         "column", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean", "std", "min",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from weeklens.functions.values import clip_nonnull, inverse_normal_cdf, safe_div
+from weeklens.operators.stats import group_quantiles
 
 SERIES = ["entity_id", "metric"]
 
@@ -195,11 +196,10 @@ def rolling_standardize(inp: DataFrame, cfg: RobustConfig = DEFAULT) -> DataFram
         *SERIES, "week_order", "value", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"),
         F.col("mw"))
     pool = pool.withColumn("tw", F.col("week_order") + F.col("k")).filter(F.col("tw") <= F.col("mw"))
-    qs = F.array(*[F.lit(q) for q in (0.01, 0.02, 0.98, 0.99)])
     lo_map, hi_map = {}, {}
     for m in cfg.metrics:
         lo_map[m.metric], hi_map[m.metric] = m.clip
-    bounds = pool.groupBy("metric", "tw").agg(F.percentile("value", qs).alias("q"))
+    bounds = group_quantiles(pool, ["metric", "tw"], "value", (0.01, 0.02, 0.98, 0.99))
     qsel = {0.01: 0, 0.02: 1, 0.98: 2, 0.99: 3}
     lo = F.lit(None).cast("double")
     hi = F.lit(None).cast("double")
@@ -212,9 +212,8 @@ def rolling_standardize(inp: DataFrame, cfg: RobustConfig = DEFAULT) -> DataFram
     p = pool.join(bounds, ["metric", "tw"], "left")
     p = p.withColumn("t", _transform(clip_nonnull(F.col("value"), lo, hi), kind))
     # robust z statistics of the transformed pool
-    stats = p.groupBy("metric", "tw").agg(
-        F.percentile("t", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qt"),
-        F.count("t").alias("cnt"))
+    stats = p.groupBy("metric", "tw").agg(F.count("t").alias("cnt")).join(
+        group_quantiles(p, ["metric", "tw"], "t", (0.25, 0.5, 0.75), "qt"), ["metric", "tw"], "left")
     # average rank of each transformed value within its pool
     grp = Window.partitionBy("metric", "tw").orderBy("t")
     ties = Window.partitionBy("metric", "tw", "t")

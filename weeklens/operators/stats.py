@@ -1,10 +1,9 @@
 """Group statistics over facts: winsorising, outlier flags, robust z, percentile
 standardisation, imputation, derived metrics and run statistics.
 
-Quantiles are exact (``percentile``, linear interpolation between closest ranks)
-computed as grouped aggregates and joined back; pass ``accuracy`` to use the
-mergeable ``percentile_approx`` sketch instead when a group is too large for one
-task's memory.
+Quantiles are exact (linear interpolation between closest ranks, as ``percentile``)
+and computed by ``group_quantiles`` without gathering a group into one task; pass
+``accuracy`` to use the mergeable ``percentile_approx`` sketch instead.
 """
 
 from __future__ import annotations
@@ -16,23 +15,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from weeklens.functions.values import clip_nonnull, inverse_normal_cdf, safe_div
+from weeklens.operators.levels import nsjoin
 
 KEY = ["vendor_code", "asin", "metric", "week_start"]
 
 
-def quantiles(col: str, qs: Sequence[float], accuracy: int | None = None) -> Column:
-    """Array of quantiles of ``col``: exact by default, approximate with ``accuracy``."""
-    arr = F.array(*[F.lit(float(q)) for q in qs])
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    out: str = "q") -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys``: one row per group with a
+    non-null value, ``out`` an array in the order of ``probs``. Each quantile
+    interpolates linearly between the values at ranks floor and ceil of
+    ``p x (n - 1)``, exactly as Spark's ``percentile``.
+
+    ``percentile`` merges a whole group's values in one task, which fails when one
+    metric holds billions of values. Here the values are range-partitioned by
+    (group, value), so a large group spans many partitions; the row count of each
+    (group, partition) chunk gives every chunk its first global rank, and only the
+    chunks holding a needed rank are sorted to read the values at those ranks."""
+    keys = list(keys)
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    v = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    ranged = v.repartitionByRange(parts, *keys, "__v").withColumn("__p", F.spark_partition_id())
+    chunks = ranged.groupBy(*keys, "__p").agg(F.count(F.lit(1)).alias("__c"))
+    chunks = chunks.withColumn("__end", F.sum("__c").over(Window.partitionBy(*keys).orderBy("__p")))
+    chunks = chunks.withColumn("__start", F.col("__end") - F.col("__c"))
+    total = chunks.groupBy(*keys).agg(F.max("__end").alias("__n"))
+    t = total.select(*keys, "__n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__j", "__prob"))
+    t = t.withColumn("__pos", F.col("__prob") * (F.col("__n") - 1))
+    t = t.withColumn("__lo", F.floor("__pos")).withColumn("__hi", F.ceil("__pos"))
+    need = t.select(*keys, F.explode(F.array("__lo", "__hi")).alias("__rank")).distinct()
+    loc = nsjoin(need, chunks, keys).filter((F.col("__rank") >= F.col("__start")) & (F.col("__rank") < F.col("__end")))
+    loc = loc.select(*keys, "__p", "__rank", (F.col("__rank") - F.col("__start") + 1).alias("__local"))
+    sel = nsjoin(ranged, loc.select(*keys, "__p").distinct(), keys + ["__p"], "left_semi")
+    sel = sel.withColumn("__local", F.row_number().over(Window.partitionBy(*keys, "__p").orderBy("__v")))
+    vals = nsjoin(sel, loc, keys + ["__p", "__local"]).select(*keys, "__rank", "__v")
+    lo = vals.select(*keys, F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
+    hi = vals.select(*keys, F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))
+    j = nsjoin(nsjoin(t, lo, keys + ["__lo"], "left"), hi, keys + ["__hi"], "left")
+    q = F.when(F.col("__lo") == F.col("__hi"), F.col("__vlo")).otherwise(
+        (F.col("__hi") - F.col("__pos")) * F.col("__vlo") + (F.col("__pos") - F.col("__lo")) * F.col("__vhi"))
+    g = j.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(F.col("__j"), q.alias("q")))).alias("__qs"))
+    return g.select(*keys, F.transform("__qs", lambda e: e["q"]).alias(out))
+
+
+def quantile_table(df: DataFrame, keys: Sequence[str], col: str, qs: Sequence[float],
+                   accuracy: int | None = None, out: str = "q") -> DataFrame:
+    """Quantiles of ``col`` per group of ``keys``: exact by default (``group_quantiles``),
+    the ``percentile_approx`` sketch with ``accuracy``."""
     if accuracy is None:
-        return F.percentile(col, arr)
-    return F.percentile_approx(col, arr, accuracy)
+        return group_quantiles(df, keys, col, qs, out)
+    arr = F.array(*[F.lit(float(q)) for q in qs])
+    return df.groupBy(*keys).agg(F.percentile_approx(col, arr, accuracy).alias(out))
 
 
 def winsorize(facts: DataFrame, q_low: float = 0.01, q_high: float = 0.99,
               accuracy: int | None = None) -> DataFrame:
     """Clip each valued fact to its metric's ``q_low``/``q_high`` quantiles over all history."""
     f = facts.filter(F.col("value").isNotNull()).select(*KEY, "value")
-    b = f.groupBy("metric").agg(quantiles("value", (q_low, q_high), accuracy).alias("q"))
+    b = quantile_table(f, ["metric"], "value", (q_low, q_high), accuracy)
     j = f.join(b, "metric", "left").withColumn("lo", F.col("q")[0]).withColumn("hi", F.col("q")[1])
     return j.select(*KEY, "value", "lo", "hi", clip_nonnull(F.col("value"), F.col("lo"), F.col("hi")).alias("clipped"))
 
@@ -43,13 +84,13 @@ def outlier_flags(facts: DataFrame, method: str = "mad", threshold: float = 3.5,
     f = facts.filter(F.col("value").isNotNull()).select(*KEY, "value")
     x = F.col("value")
     if method == "mad":
-        med = f.groupBy("metric").agg(quantiles("value", (0.5,), accuracy)[0].alias("med"))
+        med = quantile_table(f, ["metric"], "value", (0.5,), accuracy).select("metric", F.col("q")[0].alias("med"))
         j = f.join(med, "metric", "left").withColumn("dev", F.abs(x - F.col("med")))
-        mad = j.groupBy("metric").agg(quantiles("dev", (0.5,), accuracy)[0].alias("mad"))
+        mad = quantile_table(j, ["metric"], "dev", (0.5,), accuracy).select("metric", F.col("q")[0].alias("mad"))
         j = j.join(mad, "metric", "left")
         out = F.when(F.col("mad") == 0, x != F.col("med")).otherwise(0.6745 * F.col("dev") / F.col("mad") > threshold)
     elif method == "iqr":
-        q = f.groupBy("metric").agg(quantiles("value", (0.25, 0.75), accuracy).alias("q"))
+        q = quantile_table(f, ["metric"], "value", (0.25, 0.75), accuracy)
         j = f.join(q, "metric", "left")
         q1, q3 = F.col("q")[0], F.col("q")[1]
         iqr = q3 - q1
@@ -63,7 +104,7 @@ def robust_z(inp: DataFrame, by: Sequence[str] = ("metric", "week_order"), iqr_f
              accuracy: int | None = None) -> DataFrame:
     """(x - median) / max(IQR, floor) within each group."""
     by = list(by)
-    q = inp.groupBy(*by).agg(quantiles("value", (0.25, 0.5, 0.75), accuracy).alias("q"))
+    q = quantile_table(inp, by, "value", (0.25, 0.5, 0.75), accuracy)
     j = inp.join(q, by, "left")
     z = (F.col("value") - F.col("q")[1]) / F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(iqr_floor))
     return j.select("entity_id", "metric", "week_order", z.alias("z"))

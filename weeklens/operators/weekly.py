@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from weeklens.functions.values import clip_nonnull, safe_div
 from weeklens.operators.levels import ENTITY, by_level, nsjoin, valued
+from weeklens.operators.stats import group_quantiles
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,7 @@ def winsorized_minmax(cells: DataFrame, registry: DataFrame, cfg: WeeklyConfig =
     c = cells.withColumn("v", F.when(F.col("metric").isin(zero_missing) & (F.col("value") == 0), None)
                          .otherwise(F.col("value")))
     lo_q, hi_q = cfg.clip
-    bounds = c.groupBy("level", "metric").agg(
-        F.percentile("v", F.array(F.lit(lo_q), F.lit(hi_q))).alias("q"))
+    bounds = group_quantiles(c, ["level", "metric"], "v", (lo_q, hi_q))
     c = c.join(bounds, ["level", "metric"], "left")
     c = c.withColumn("clipped", clip_nonnull(F.col("v"), F.col("q")[0], F.col("q")[1]))
     mm = c.groupBy("level", "metric").agg(F.min("clipped").alias("mn"), F.max("clipped").alias("mx"))
