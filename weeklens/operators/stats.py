@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from weeklens.functions.values import clip_nonnull, inverse_normal_cdf, safe_div
 from weeklens.operators.levels import nsjoin
+from weeklens.session import checkpoint_dir
 
 KEY = ["vendor_code", "asin", "metric", "week_start"]
 
@@ -31,12 +32,16 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     metric holds billions of values. Here the values are range-partitioned by
     (group, value), so a large group spans many partitions; the row count of each
     (group, partition) chunk gives every chunk its first global rank, and only the
-    chunks holding a needed rank are sorted to read the values at those ranks."""
+    chunks holding a needed rank are sorted to read the values at those ranks. The
+    partitioned values are checkpointed to the shared checkpoint folder: every later
+    step must see the same partition of each value, and a recomputed range
+    partitioning could draw other bounds."""
     keys = list(keys)
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     v = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    ranged = v.repartitionByRange(parts, *keys, "__v").withColumn("__p", F.spark_partition_id())
+    checkpoint_dir(spark)
+    ranged = v.repartitionByRange(parts, *keys, "__v").withColumn("__p", F.spark_partition_id()).checkpoint()
     chunks = ranged.groupBy(*keys, "__p").agg(F.count(F.lit(1)).alias("__c"))
     chunks = chunks.withColumn("__end", F.sum("__c").over(Window.partitionBy(*keys).orderBy("__p")))
     chunks = chunks.withColumn("__start", F.col("__end") - F.col("__c"))

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from weeklens.operators.registry import bootstrap_registry as bootstrap_op
 from weeklens.operators.registry import fuzzy_match_metrics as fuzzy_op
 from weeklens.operators import ingest
 from weeklens.plans.ingestion import facts_of
+from weeklens.session import checkpoint_dir
 from weeklens.sources.sinks import schema_fingerprint, write_partitioned, write_table
 from weeklens.sources.tables import Exports
 
@@ -156,10 +159,21 @@ class RobustRun:
         self.features = robust.rolling_features(self.inp, cfg.feature_window)
         self.quality = robust.signal_quality(self.inp, cfg.rolling_weeks)
         self.weights = robust.dynamic_weights(self.quality, cfg)
-        self.std = robust.rolling_standardize(self.inp, cfg)
-        self.coverage = robust.rolling_coverage(self.std, cfg.rolling_weeks)
         self.vendors = self.inp.select("entity_id", "vendor_code").distinct()
 
+    @cached_property
+    def std(self) -> DataFrame:
+        """Standardised scores, checkpointed to the shared checkpoint folder on first
+        use: penalties, coverage, reliability, the matrix and the integrity checks all
+        read them, and the trailing-window quantiles behind them are the costliest
+        part of the run, so they are computed once and their lineage is cut."""
+        checkpoint_dir(self.inp.sparkSession)
+        return robust.rolling_standardize(self.inp, self.cfg).checkpoint()
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        return robust.rolling_coverage(self.std, self.cfg.rolling_weeks)
+
     def penalties(self) -> DataFrame:
         return robust.penalties(self.std, self.coverage, self.weights, self.vendors, self.cfg)
 
