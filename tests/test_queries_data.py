@@ -119,3 +119,21 @@ def test_stream_upsert_equals_batch(spark, small, tmp_path):
     exp = batch_fact_upsert(x.rows, x.vendor_master, x.registry, x.aliases)
     got = got.select(*exp.columns)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_run_all_phases_resumes(spark, small, tmp_path):
+    from weeklens.plans.pipeline import run_all_phases
+
+    whole = {r["phase"]: (r["position"], r["rows"])
+             for r in run_all_phases(spark, small, "whole", out_root=str(tmp_path / "a")).collect()}
+    # a run stopped after two phases, then restarted with every phase selected
+    root = str(tmp_path / "b")
+    first = run_all_phases(spark, small, "stopped", phases=("ingest", "score"), out_root=root).collect()
+    assert [r["phase"] for r in first] == ["ingest", "score"]
+    resumed = {r["phase"]: (r["position"], r["rows"])
+               for r in run_all_phases(spark, small, "stopped", out_root=root).collect()}
+    assert resumed == whole
+    assert [p for p, _ in sorted(whole.items(), key=lambda kv: kv[1][0])] == [
+        "ingest", "score", "comment", "forecast", "dashboard", "evaluate"]
+    with pytest.raises(ValueError):
+        run_all_phases(spark, small, "bad", phases=("ingest", "publish"), out_root=root)
