@@ -148,3 +148,25 @@ def test_group_quantiles_match_percentile(spark):
     assert set(got) == set(want) == {"big", "small", "one", None}
     for g, q in want.items():
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[g], q)), g
+
+
+def test_source_priority_positions_brute_force(spark):
+    from weeklens.operators import ingest
+
+    # made-up file names: tokens in any case, repeated names, names differing only in case
+    names = ["a_final.csv", "B_FINAL.csv", "c_revised.tsv", "a_final.csv", "z.csv", "Z.csv", "m_v2_final.xlsx",
+             "x_Revised_final.csv", "plain.txt"] * 7
+    files = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "file_id long, file_name string")
+    tokens = ("_revised", "_final")
+    got = {r["file_id"]: (r["priority"], r["load_order"])
+           for r in ingest.source_priority(files.repartition(4), tokens).collect()}
+
+    def prio(n):
+        for i, t in enumerate(tokens):
+            if t in n.lower():
+                return len(tokens) - i
+        return 0
+
+    rows = sorted(((prio(n), n.lower(), i + 1) for i, n in enumerate(names)))
+    want = {fid: (p, pos) for pos, (p, _, fid) in enumerate(rows, start=1)}
+    assert got == want

@@ -27,6 +27,7 @@ from weeklens.functions.text import (
 )
 from weeklens.functions.values import with_parsed_value
 from weeklens.functions.weeks import week_kind, with_week
+from weeklens.operators.levels import global_positions
 
 # Header keys (lower-cased alphanumerics) that name the identifier columns of wide files.
 VENDOR_HEADER_KEYS = ["vendor", "vendorcode", "suppliercode", "vendorid"]
@@ -51,15 +52,16 @@ def source_priority(files: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
     ``priority`` is ``len(tokens) - i`` for the first token ``i`` (in list order)
     contained in the lower-cased file name, else 0. ``load_order`` is the 1-based
     position by (priority, lower-cased name, file_id); later positions win
-    restatements. The file manifest has one row per delivered file, so the global
-    ordering window runs over a table the size of the file list, not the data."""
+    restatements. Positions are numbered per range partition plus the partition's
+    offset, so a long delivery history is never sorted in one task."""
     name = F.lower(F.col("file_name"))
     prio = F.lit(0)
     for i, tok in reversed(list(enumerate(tokens))):
         prio = F.when(name.contains(tok.lower()), F.lit(len(tokens) - i)).otherwise(prio)
-    out = files.select("file_id", "file_name", prio.cast("int").alias("priority"))
-    order = Window.orderBy("priority", F.lower(F.col("file_name")), "file_id")
-    return out.withColumn("load_order", F.row_number().over(order).cast("long"))
+    out = files.select("file_id", "file_name", prio.cast("int").alias("priority"),
+                       name.alias("__name"))
+    ranked = global_positions(out, ["priority", "__name", "file_id"], "load_order")
+    return ranked.select("file_id", "file_name", "priority", "load_order")
 
 
 def file_order_key(files: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:

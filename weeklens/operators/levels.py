@@ -54,3 +54,25 @@ def nsjoin(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner
     if how in ("left_semi", "left_anti"):
         return j
     return j.drop(*[f"__r_{k}" for k in keys])
+
+
+def global_positions(df: DataFrame, order: list[str], out: str) -> DataFrame:
+    """``df`` with ``out``: the 1-based position of each row when all rows are sorted
+    by ``order`` (which must identify a row), without a window over one partition.
+
+    Rows are range-partitioned by ``order`` and checkpointed to the shared folder (so
+    every later step sees the same partition of each row); each partition's row
+    count gives its first position, and rows are numbered inside their partition."""
+    from pyspark.sql.window import Window
+
+    from weeklens.session import checkpoint_dir
+
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(parts, *order).withColumn("__p", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))  # one row per partition
+    offsets = sizes.select("__p", (F.sum("__c").over(Window.orderBy("__p")) - F.col("__c")).alias("__off"))
+    local = F.row_number().over(Window.partitionBy("__p").orderBy(*order))
+    j = ranged.withColumn("__i", local).join(F.broadcast(offsets), "__p")
+    return j.withColumn(out, (F.col("__off") + F.col("__i")).cast("long")).drop("__p", "__i", "__off")
