@@ -21,6 +21,7 @@ JOBS = {
     "normalize_week_labels": (ingestion.normalize_week_labels, ingestion.NORMALIZE_WEEK_LABELS_SQL),
     "cast_contract_values": (contract_load.cast_contract_values, contract_load.CAST_CONTRACT_VALUES_SQL),
     "numeric_profile": (contract_load.numeric_profile, contract_load.NUMERIC_PROFILE_SQL),
+    "categorical_profile": (contract_load.categorical_profile, contract_load.CATEGORICAL_PROFILE_SQL),
 }
 
 

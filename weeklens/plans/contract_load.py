@@ -40,6 +40,39 @@ FROM names n LEFT JOIN g ON n."column" = g."column"
                                                  "net_ppm"]),
            cols=", ".join(["gms", "ordered_units", "shipped_units", "asp", "cp", "cppu", "gv", "net_ppm"]))
 
+# Top ten values of the normalised vendor, ASIN and category columns with distinct
+# and null counts; categories are title-cased by letter runs.
+CATEGORICAL_PROFILE_SQL = """
+WITH t AS (
+  SELECT load_row,
+         nullif(regexp_replace(upper(regexp_replace(vendor_id, '^\\s+|\\s+$', '', 'g')), '[^A-Z0-9_]', '', 'g'), '')
+           AS vendor_id,
+         regexp_replace(upper(asin), '[^A-Z0-9]', '', 'g') AS a,
+         regexp_replace(regexp_replace(category, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS c,
+         regexp_replace(regexp_replace(subcategory, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS s
+  FROM contract_loads),
+n AS (
+  SELECT load_row, vendor_id,
+         CASE WHEN a IS NULL OR a = '' THEN NULL WHEN length(a) < 10 THEN lpad(a, 10, '0') ELSE substr(a, 1, 10) END
+           AS asin,
+         {title_c} AS category,
+         {title_s} AS subcategory
+  FROM t),
+l AS (SELECT * FROM n UNPIVOT INCLUDE NULLS (value FOR "column" IN (vendor_id, asin, category, subcategory))),
+stats AS (
+  SELECT "column", count(DISTINCT value) AS "distinct", count(*) FILTER (WHERE value IS NULL) AS nulls
+  FROM l GROUP BY "column"),
+freq AS (SELECT "column", value, count(*) AS frequency FROM l WHERE value IS NOT NULL GROUP BY "column", value),
+r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY frequency DESC, value ASC) AS rank FROM freq)
+SELECT r."column", s."distinct", s.nulls, CAST(r.rank AS INTEGER) AS rank, r.value, r.frequency
+FROM r JOIN stats s ON r."column" = s."column"
+WHERE r.rank <= 10
+""".format(**{k: (
+    "CASE WHEN {x} IS NULL OR {x} = '' THEN NULL ELSE array_to_string(list_transform("
+    "regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+    "lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') END"
+).format(x=x) for k, x in (("title_c", "c"), ("title_s", "s"))})
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return Exports(spark, folder).contract
 
