@@ -22,6 +22,7 @@ JOBS = {
     "cast_contract_values": (contract_load.cast_contract_values, contract_load.CAST_CONTRACT_VALUES_SQL),
     "numeric_profile": (contract_load.numeric_profile, contract_load.NUMERIC_PROFILE_SQL),
     "categorical_profile": (contract_load.categorical_profile, contract_load.CATEGORICAL_PROFILE_SQL),
+    "contract_dq_flags": (contract_load.contract_dq_flags, contract_load.CONTRACT_DQ_FLAGS_SQL),
 }
 
 

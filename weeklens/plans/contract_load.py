@@ -40,14 +40,15 @@ FROM names n LEFT JOIN g ON n."column" = g."column"
                                                  "net_ppm"]),
            cols=", ".join(["gms", "ordered_units", "shipped_units", "asp", "cp", "cppu", "gv", "net_ppm"]))
 
-# Top ten values of the normalised vendor, ASIN and category columns with distinct
-# and null counts; categories are title-cased by letter runs.
-CATEGORICAL_PROFILE_SQL = """
+# Normalised vendor, ASIN, week and category text of every contract row, as the
+# common table expressions ``t`` and ``n``; categories are title-cased by letter runs.
+NORMALIZED_CONTRACT_IDS_CTE = """
 WITH t AS (
   SELECT load_row,
          nullif(regexp_replace(upper(regexp_replace(vendor_id, '^\\s+|\\s+$', '', 'g')), '[^A-Z0-9_]', '', 'g'), '')
            AS vendor_id,
          regexp_replace(upper(asin), '[^A-Z0-9]', '', 'g') AS a,
+         regexp_replace(week, '[^0-9]', '', 'g') AS w,
          regexp_replace(regexp_replace(category, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS c,
          regexp_replace(regexp_replace(subcategory, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS s
   FROM contract_loads),
@@ -55,9 +56,20 @@ n AS (
   SELECT load_row, vendor_id,
          CASE WHEN a IS NULL OR a = '' THEN NULL WHEN length(a) < 10 THEN lpad(a, 10, '0') ELSE substr(a, 1, 10) END
            AS asin,
+         CASE WHEN regexp_matches(w, '^[0-9]{{6}}$') AND CAST(substr(w, 1, 4) AS INTEGER) BETWEEN 2020 AND 2099
+                   AND CAST(substr(w, 5, 2) AS INTEGER) BETWEEN 1 AND 53 THEN w END AS week,
          {title_c} AS category,
          {title_s} AS subcategory
-  FROM t),
+  FROM t)
+""".format(**{k: (
+    "CASE WHEN {x} IS NULL OR {x} = '' THEN NULL ELSE array_to_string(list_transform("
+    "regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+    "lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') END"
+).format(x=x) for k, x in (("title_c", "c"), ("title_s", "s"))})
+
+# Top ten values of the normalised vendor, ASIN and category columns with distinct
+# and null counts.
+CATEGORICAL_PROFILE_SQL = NORMALIZED_CONTRACT_IDS_CTE + """,
 l AS (SELECT * FROM n UNPIVOT INCLUDE NULLS (value FOR "column" IN (vendor_id, asin, category, subcategory))),
 stats AS (
   SELECT "column", count(DISTINCT value) AS "distinct", count(*) FILTER (WHERE value IS NULL) AS nulls
@@ -67,11 +79,28 @@ r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY frequency DESC
 SELECT r."column", s."distinct", s.nulls, CAST(r.rank AS INTEGER) AS rank, r.value, r.frequency
 FROM r JOIN stats s ON r."column" = s."column"
 WHERE r.rank <= 10
-""".format(**{k: (
-    "CASE WHEN {x} IS NULL OR {x} = '' THEN NULL ELSE array_to_string(list_transform("
-    "regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
-    "lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') END"
-).format(x=x) for k, x in (("title_c", "c"), ("title_s", "s"))})
+"""
+
+# Quality flags of every contract row over its normalised ids and cast numbers.
+CONTRACT_DQ_FLAGS_SQL = NORMALIZED_CONTRACT_IDS_CTE + """,
+c AS ({cast}),
+f AS (
+  SELECT n.load_row,
+         (n.vendor_id IS NULL OR n.asin IS NULL OR n.week IS NULL OR n.category IS NULL OR n.subcategory IS NULL
+          OR {missing}) AS dq_missing_required,
+         (n.asin IS NULL OR NOT regexp_matches(n.asin, '^[A-Z0-9]{{10}}$') OR n.vendor_id IS NULL
+          OR NOT regexp_matches(n.vendor_id, '^[A-Z0-9_]+$') OR n.week IS NULL
+          OR CAST(n.week AS INTEGER) NOT BETWEEN 202001 AND 209952
+          OR CAST(n.week AS INTEGER) % 100 NOT BETWEEN 1 AND 53) AS dq_invalid_format,
+         ({bad}) AS dq_invalid_numeric,
+         ({neg}) AS dq_out_of_range
+  FROM n JOIN c ON n.load_row = c.load_row)
+SELECT *, NOT (dq_missing_required OR dq_invalid_format OR dq_invalid_numeric OR dq_out_of_range) AS is_valid_row
+FROM f
+""".format(cast=CAST_CONTRACT_VALUES_SQL,
+           missing=" OR ".join(f"c.{x} IS NULL" for x in ['gms', 'ordered_units', 'shipped_units', 'asp', 'cp', 'cppu', 'gv', 'net_ppm']),
+           bad=" OR ".join(f"c.{x} IS NULL OR NOT isfinite(c.{x})" for x in ['gms', 'ordered_units', 'shipped_units', 'asp', 'cp', 'cppu', 'gv', 'net_ppm']),
+           neg=" OR ".join(f"coalesce(c.{x} < 0, false)" for x in ["gms", "ordered_units", "shipped_units", "asp"]))
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return Exports(spark, folder).contract
