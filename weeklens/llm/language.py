@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weeklens.llm.words import slices
@@ -121,12 +121,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 2000, closenes
     return LanguageFilter(names, tuple(masks))
 
 
-def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the share of the text's 4-grams that the
-    language holds beyond chance (0 to 1).
-
-    A text that is null or has no letter, or any text if no language was learned, gives
-    ``und`` and 0. Ties go to the language first by name. Columns of those names are replaced."""
+def _guess(docs: DataFrame, model: LanguageFilter) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -136,9 +131,24 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             yield pd.DataFrame({"lang_pred": [n for p in parts for n in p[0]],
                                 "score": np.concatenate([[], *[p[1] for p in parts]])})
 
-    guess = F.pandas_udf(judge, "lang_pred string, score double")("text")
+    return F.pandas_udf(judge, "lang_pred string, score double")("text")
+
+
+def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the share of the text's 4-grams that the
+    language holds beyond chance (0 to 1).
+
+    A text that is null or has no letter, or any text if no language was learned, gives
+    ``und`` and 0. Ties go to the language first by name. Columns of those names are replaced."""
     names = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*names, guess.alias("_guess")).select(*names, "_guess.lang_pred", "_guess.score")
+    return docs.select(*names, _guess(docs, model).alias("_guess")).select(*names, "_guess.lang_pred", "_guess.score")
+
+
+def in_known_language(docs: DataFrame, model: LanguageFilter, least_score: float = MIN_SCORE) -> DataFrame:
+    """``docs`` without those in no learned language: texts that are null, have no letter or
+    score less than ``least_score``."""
+    return (docs.withColumn("_guess", _guess(docs, model))
+            .where((F.col("_guess.lang_pred") != UNKNOWN) & (F.col("_guess.score") >= least_score)).drop("_guess"))
 
 
 def _held_out(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ CRAWL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-_SLICES = 64
+_SLICE_ROWS = 250_000
 
 
 def _backwards(host: Column) -> Column:
@@ -73,14 +73,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
     Addresses are dealt out evenly over slices, whatever their host; each slice holds the
     two ends of every rule. The list of rules is configuration, small beside the pages."""
+    slices = 16 + pages.count() // _SLICE_ROWS
     sizes = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                         F.monotonically_increasing_id().alias("row"))
     fitting = F.filter(F.array(*[F.lit(n) for n in sizes]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = F.transform(fitting, lambda n: F.concat(F.substring("path", F.lit(1), n), F.lit("?"), _backwards(F.col("host"))))
-    urls = urls.select("*", F.pmod(F.hash("row"), F.lit(_SLICES)).alias("slice"), F.explode_outer(keys).alias("key"),
+    urls = urls.select("*", F.pmod(F.hash("row"), F.lit(slices)).alias("slice"), F.explode_outer(keys).alias("key"),
                        F.lit(2).alias("turn"))
-    turns = _turns(rules).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+    turns = _turns(rules).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     order = Window.partitionBy("slice").orderBy("key", "turn", F.desc("depth")).rowsBetween(Window.unboundedPreceding, 0)
     swept = urls.unionByName(turns, allowMissingColumns=True).withColumn("active", F.last("top", ignorenulls=True).over(order))
     best = F.max("active.rule")
