@@ -63,14 +63,14 @@ def semantic_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, r
     """The leading right singular vectors (buckets x rank) of the passages' weighted counts.
 
     Each round multiplies a random basis by the matrix and its transpose, partition by
-    partition; what reaches Spark's driver is one block of that basis at a time."""
+    partition, which hands on only the buckets it met; what reaches Spark's driver is one block of that basis at a time."""
     rank_ = min(rank, BUCKETS)
     basis = np.random.default_rng(5).standard_normal((BUCKETS, rank_)).astype(np.float32)
     size = BUCKETS // _PARTS
 
     def multiplied(shared) -> DataFrame:
         def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            out = np.zeros((BUCKETS, rank_), np.float32)
+            out, used = np.zeros((BUCKETS, rank_), np.float32), np.zeros(BUCKETS, bool)
             for b in batches:
                 texts = b["text"].tolist()
                 for i, j in slices(texts, _SLICE):
@@ -82,23 +82,29 @@ def semantic_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, r
                     seen = np.zeros((j - i, rank_), np.float32)
                     np.add.at(seen, row, shared.value[col] * value[:, None])
                     np.add.at(out, col, seen[row] * value[:, None])
-            yield pd.DataFrame({"part": range(_PARTS), "sums": [out[k * size:(k + 1) * size].tobytes() for k in range(_PARTS)]})
+                    used[col] = True
+            for k in range(_PARTS):
+                some = k * size + np.flatnonzero(used[k * size:(k + 1) * size])
+                if len(some):
+                    yield pd.DataFrame({"part": [k], "buckets": [some.tobytes()], "sums": [out[some].tobytes()]})
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums: dict[int, np.ndarray] = {}
             for b in batches:
-                for part, s in zip(b["part"], b["sums"], strict=True):
-                    sums[part] = sums.get(part, 0) + np.frombuffer(s, np.float32)
-            yield pd.DataFrame({"part": list(sums), "sums": [s.tobytes() for s in sums.values()]})
+                for part, buckets, s in zip(b["part"], b["buckets"], b["sums"], strict=True):
+                    sums.setdefault(part, np.zeros((size, rank_), np.float32))[np.frombuffer(buckets, np.int64) - part * size] \
+                        += np.frombuffer(s, np.float32).reshape(-1, rank_)
+            for part, s in sums.items():
+                yield pd.DataFrame({"part": [part], "buckets": [np.arange(part * size, (part + 1) * size).tobytes()], "sums": [s.tobytes()]})
 
-        kind = "part int, sums binary"
+        kind = "part int, buckets binary, sums binary"
         return passages.select("text").mapInPandas(multiply, kind).repartition("part").mapInPandas(add, kind)
 
     for _ in range(rounds + 1):
         basis = np.linalg.qr(basis)[0].astype(np.float32)
         product = np.zeros_like(basis)
         for r in multiplied(passages.sparkSession.sparkContext.broadcast(basis)).toLocalIterator():
-            product[r["part"] * size:(r["part"] + 1) * size] = np.frombuffer(r["sums"], np.float32).reshape(size, rank_)
+            product[np.frombuffer(r["buckets"], np.int64)] = np.frombuffer(r["sums"], np.float32).reshape(size, rank_)
         last, basis = basis, product
     values, turn = np.linalg.eigh(last.T @ product)
     return np.ascontiguousarray((last @ turn[:, values > 1e-6 * max(values.max(), 1e-9)]).astype(np.float32))

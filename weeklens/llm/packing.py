@@ -33,7 +33,7 @@ class CachedEncoder:
     Such a tokenizer treats every run without white space on its own, so runs met before
     are looked up by hash instead of being encoded again. The cache has a fixed size."""
 
-    def __init__(self, path: str, slots: int = 1 << 22) -> None:
+    def __init__(self, path: str, slots: int = 1 << 21) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,7 +42,7 @@ class CachedEncoder:
 
     def _clear(self) -> None:
         self.keys = np.zeros(self.slots, np.uint64)
-        self.begin = np.zeros(self.slots, np.int64)
+        self.begin = np.zeros(self.slots, np.int32)
         self.count = np.zeros(self.slots, np.int32)
         self.ids = np.zeros(1 << 20, np.uint32)
         self.used = 0

@@ -1,6 +1,6 @@
 """Vectorised word hashing shared by the text operators.
 
-Texts are hashed in slices of about a megabyte, so a task's memory follows the slice
+Texts are hashed in slices of a few hundred thousand characters, so a task's memory follows the slice
 (or the single longest text), never the partition.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 400_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SPACES = bytes([0x20, *range(0x09, 0x0E)])
