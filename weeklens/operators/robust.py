@@ -188,29 +188,27 @@ def _transform(x: Column, kind: Column) -> Column:
 
 def rolling_standardize(inp: DataFrame, cfg: RobustConfig = DEFAULT) -> DataFrame:
     """Standardise each value against all entities of its metric in the trailing
-    ``rolling_weeks`` weeks: clip at the pool's quantiles, transform, then robust z or
-    inverse-normal percentile; lower-is-better metrics are negated last."""
+    ``rolling_weeks`` weeks: clip at the pool's quantiles, transform, negate where lower is
+    better, then robust z or inverse-normal percentile."""
     n = cfg.rolling_weeks
     max_week = inp.agg(F.max("week_order").alias("mw"))
     pool = inp.crossJoin(F.broadcast(max_week)).select(
         *SERIES, "week_order", "value", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"),
         F.col("mw"))
     pool = pool.withColumn("tw", F.col("week_order") + F.col("k")).filter(F.col("tw") <= F.col("mw"))
-    lo_map, hi_map = {}, {}
-    for m in cfg.metrics:
-        lo_map[m.metric], hi_map[m.metric] = m.clip
-    bounds = group_quantiles(pool, ["metric", "tw"], "value", (0.01, 0.02, 0.98, 0.99))
-    qsel = {0.01: 0, 0.02: 1, 0.98: 2, 0.99: 3}
+    ends = sorted({bound for m in cfg.metrics for bound in m.clip})
+    bounds = group_quantiles(pool, ["metric", "tw"], "value", ends)
     lo = F.lit(None).cast("double")
     hi = F.lit(None).cast("double")
     for m in cfg.metrics:
-        lo = F.when(F.col("metric") == m.metric, F.col("q")[qsel[m.clip[0]]]).otherwise(lo)
-        hi = F.when(F.col("metric") == m.metric, F.col("q")[qsel[m.clip[1]]]).otherwise(hi)
+        lo = F.when(F.col("metric") == m.metric, F.col("q")[ends.index(m.clip[0])]).otherwise(lo)
+        hi = F.when(F.col("metric") == m.metric, F.col("q")[ends.index(m.clip[1])]).otherwise(hi)
     kind = _setting_map(cfg, "transform")[F.col("metric")]
     method = _setting_map(cfg, "method")[F.col("metric")]
     lower = _setting_map(cfg, "lower_is_better")[F.col("metric")]
     p = pool.join(bounds, ["metric", "tw"], "left")
-    p = p.withColumn("t", _transform(clip_nonnull(F.col("value"), lo, hi), kind))
+    t = _transform(clip_nonnull(F.col("value"), lo, hi), kind)
+    p = p.withColumn("t", F.when(lower, -t).otherwise(t))
     # robust z statistics of the transformed pool
     stats = p.groupBy("metric", "tw").agg(F.count("t").alias("cnt")).join(
         group_quantiles(p, ["metric", "tw"], "t", (0.25, 0.5, 0.75), "qt"), ["metric", "tw"], "left")
@@ -227,7 +225,6 @@ def rolling_standardize(inp: DataFrame, cfg: RobustConfig = DEFAULT) -> DataFram
     pz = inverse_normal_cdf(pct)
     std = F.when(method == "percentile", pz).otherwise(z)
     std = F.when(F.col("t").isNull(), F.lit(None)).otherwise(std)
-    std = F.when(lower, -std).otherwise(std)
     return target.select(*SERIES, "week_order", F.col("value").alias("raw_value"), std.alias("std_value"))
 
 

@@ -94,7 +94,7 @@ def run_all_phases(spark: SparkSession, folder: str, run_id: str = "run",
     rows = []
     for pos, phase in enumerate(selected, start=1):
         done = f"{base}/_phases/{phase}"
-        if path_exists(spark, done):
+        if path_exists(spark, f"{done}/_SUCCESS"):
             rec = spark.read.parquet(done).first()
             rows.append((run_id, phase, pos, int(rec["rows"])))
             continue

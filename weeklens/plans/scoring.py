@@ -296,15 +296,15 @@ def publish_robust(spark: SparkSession, run: RobustRun, scores: DataFrame, out_d
 
 
 def publish_vendor_partitions(spark: SparkSession, scores: DataFrame, out_dir: str, run_id: str) -> DataFrame:
-    """One folder per vendor and run (a rerun of the run id replaces its folders) and
-    an appended history of (run, vendor, rows)."""
-    tagged = scores.withColumn("run_id", F.lit(run_id))
-    write_partitioned(tagged, f"{out_dir}/by_vendor/run_id={run_id}", "vendor_code",
-                      sort_cols=("entity_id", "week_order"), files_per_partition=1, spread_cols=("entity_id",))
-    hist = scores.groupBy("vendor_code").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(run_id).alias("run_id"), "vendor_code", "rows")
-    hist.write.mode("append").parquet(f"{out_dir}/run_history")
-    return hist
+    """One folder per vendor and run, and the run's part of the history (run, vendor, rows).
+    A rerun of a run id replaces both, folders of vendors that are gone included."""
+    by_vendor = f"{out_dir}/by_vendor/run_id={run_id}"
+    write_partitioned(scores, by_vendor, "vendor_code", sort_cols=("entity_id", "week_order"),
+                      spread_cols=("entity_id",), keep_others=False)
+    counts = spark.read.schema(scores.schema).parquet(by_vendor).groupBy("vendor_code").agg(F.count(F.lit(1)).alias("rows"))
+    write_table(counts, f"{out_dir}/run_history/run_id={run_id}")
+    history = spark.read.schema(f"vendor_code {scores.schema['vendor_code'].dataType.simpleString()}, rows long")
+    return history.parquet(f"{out_dir}/run_history/run_id={run_id}").select(F.lit(run_id).alias("run_id"), "vendor_code", "rows")
 
 
 def publish_by_vendor(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -314,13 +314,8 @@ def publish_by_vendor(spark: SparkSession, folder: str, out_dir: str | None = No
 
     pen = penalties(spark, folder)
     out = out_dir or new_run_folder(spark, "publish")
-    tagged = pen.withColumn("run_id", F.lit(run_id))
-    write_partitioned(tagged, f"{out}/by_vendor/run_id={run_id}", "vendor_code",
-                      sort_cols=("entity_id", "week_order"), files_per_partition=1, spread_cols=("entity_id",))
-    hist = spark.read.parquet(f"{out}/by_vendor/run_id={run_id}").groupBy("vendor_code").agg(
-        F.count(F.lit(1)).alias("rows")).select(F.lit(run_id).alias("run_id"), "vendor_code", "rows")
-    hist.write.mode("append").parquet(f"{out}/run_history")
-    return spark.read.parquet(f"{out}/run_history").filter(F.col("run_id") == run_id)
+    return publish_vendor_partitions(spark, pen, out, run_id)
+
 
 # ------------------------------------------------------------------ statistics
 

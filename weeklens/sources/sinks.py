@@ -23,19 +23,21 @@ def write_partitioned(
     files_per_partition: int = 4,
     spread_cols: tuple[str, ...] = (),
     mode: str = "overwrite",
+    keep_others: bool = True,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col``.
 
     Rows of one partition value are spread over ``files_per_partition`` tasks by a
     hash of ``spread_cols`` so that no single task writes a whole (possibly huge)
     partition; each file is sorted by ``sort_cols``. Existing partitions that are not
-    rewritten are kept."""
+    rewritten are kept, unless ``keep_others`` is false."""
     spread = list(spread_cols) or list(sort_cols)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
     out = df.repartition(F.col(partition_col), bucket)
     if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
-    (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # the writer sorts by the partition column unless the rows already are in that order
+        out = out.sortWithinPartitions(partition_col, *[c for c in sort_cols if c != partition_col])
+    (out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(partition_col).parquet(path))
 
 

@@ -19,6 +19,8 @@ from weeklens.session import new_run_folder, path_exists, path_is_dir
 
 UPSERT_KEY = ["vendor_code", "asin", "metric", "week_start"]
 UPSERT_COLUMNS = UPSERT_KEY + ["value", "value_flag", "loaded_at", "file_id"]
+UPSERT_SCHEMA = ("vendor_code string, asin string, metric string, week_start date, value double, "
+                 "value_flag string, loaded_at timestamp, file_id bigint")
 
 
 def reduce_candidates(keyed: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_
     try:
         if path_exists(spark, table_path):
             weeks = batch.select("week_start").distinct()
-            current = spark.read.parquet(table_path).join(F.broadcast(weeks), "week_start", "left_semi")
+            current = spark.read.schema(batch.schema).parquet(table_path).join(F.broadcast(weeks), "week_start", "left_semi")
             merged = reduce_candidates(current.unionByName(batch))
         else:
             merged = batch
@@ -96,10 +98,8 @@ def stream_fact_upsert(spark: SparkSession, folder: str, table_path: str | None
     if q.exception() is not None:
         raise q.exception()
     if not path_exists(spark, table_path):
-        empty = "vendor_code string, asin string, metric string, week_start date, value double, " \
-                "value_flag string, loaded_at timestamp, file_id bigint"
-        return spark.createDataFrame([], empty)
-    return spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
+        return spark.createDataFrame([], UPSERT_SCHEMA)
+    return spark.read.schema(UPSERT_SCHEMA).parquet(table_path).select(*UPSERT_COLUMNS)
 
 
 def batch_fact_upsert(rows: DataFrame, vendor_master: DataFrame, registry: DataFrame, aliases: DataFrame) -> DataFrame:
