@@ -147,3 +147,10 @@ def test_empty_tables(spark, odd_docs):
     assert similar_texts.similar_texts(none).count() == 0
     assert repeated_spans.remove_repeated_spans(none).count() == 0
     assert packing.pack_pieces(packing.token_pieces(none, path)).count() == 0
+
+
+def test_cached_token_ids_equal_direct_encoding():
+    encoder = packing.CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["a^b ^ ^^ c", None, "", "don't WE'LL ''s 12³ İx", "^", "日本語 ^語^ é ́a", "a^b c new-word!"]
+    for ids, text in zip(encoder.encode(texts + texts), texts + texts, strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids

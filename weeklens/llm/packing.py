@@ -25,6 +25,8 @@ from weeklens.sources.tables import read_table
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 _BUCKETS = 512
+_MARK = "^"  # stands between runs that are encoded together
+_TOGETHER = 256
 
 
 class CachedEncoder:
@@ -37,6 +39,7 @@ class CachedEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        [self.mark] = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.slots = slots
         self._clear()
 
@@ -47,11 +50,31 @@ class CachedEncoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.used = 0
 
+    def _encode_runs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs in order and how many each has.
+
+        Runs are encoded many at a time with a mark after each, which costs far less than a
+        call for each. Inside a run the mark is indistinguishable, so such runs go alone."""
+        alone = np.array([_MARK in t for t in texts], dtype=bool)
+        joined = [t for t, own in zip(texts, alone, strict=True) if not own]
+        groups = [f" {_MARK} ".join([*joined[i:i + _TOGETHER], ""]) for i in range(0, len(joined), _TOGETHER)]
+        found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        flat = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
+        marks = np.flatnonzero(flat == self.mark)
+        count = np.zeros(len(texts), np.int32)
+        count[~alone] = np.diff(marks, prepend=-1) - 1
+        flat = np.delete(flat, marks)
+        if alone.any():
+            single = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(
+                [texts[i] for i in np.flatnonzero(alone)], add_special_tokens=False)]
+            at = np.cumsum(count)[alone]
+            count[alone] = [len(s) for s in single]
+            flat = np.insert(flat, np.repeat(at, count[alone]), np.concatenate(single))
+        return flat, count
+
     def _learn(self, h: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        count = np.array([len(f) for f in found], dtype=np.int32)
+        new, count = self._encode_runs(texts)
         begin = self.used + np.cumsum(count) - count
-        new = np.fromiter((i for f in found for i in f), np.uint32, int(count.sum()))
         while self.used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used:self.used + len(new)] = new
