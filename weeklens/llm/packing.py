@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -103,13 +104,20 @@ class CachedEncoder:
         return [flat[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
+@lru_cache(maxsize=1)
+def encoder_of_process(path: str) -> CachedEncoder:
+    """One encoder for all tasks that a Python worker runs, so its memory doesn't grow with
+    the number of partitions and words met before stay known."""
+    return CachedEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Each document's token ids and an end mark, cut after every ``capacity`` ids.
 
     Returns doc_id, piece (from 0), start, length and ids (little-endian unsigned 32-bit).
     A null or empty text gives the end mark alone; repeated rows are separate documents."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = CachedEncoder(tokenizer_path)
+        encoder = encoder_of_process(tokenizer_path)
         end = np.array([end_id], np.uint32)
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
