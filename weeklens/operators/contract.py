@@ -50,7 +50,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = CONTRACT_COLUMNS) -
         raise ValueError(f"contract columns missing: {', '.join(missing)}")
 
 
-def normalize_ids(df: DataFrame, year_range: tuple[int, int] = (2020, 2099)) -> DataFrame:
+def id_columns(year_range: tuple[int, int] = (2020, 2099)) -> list[F.Column]:
     """ASIN: A-Z0-9, left-padded with 0 or cut to 10 (null if empty); vendor: A-Z0-9_;
     week: digits, valid ``YYYYWW`` in the year range with week 01-53 else null;
     category texts trimmed, single-spaced and title-cased."""
@@ -68,13 +68,23 @@ def normalize_ids(df: DataFrame, year_range: tuple[int, int] = (2020, 2099)) ->
         t = title_case(collapse_spaces(F.col(c)))
         return F.when(t != "", t)
 
-    return df.select("load_row", vendor.alias("vendor_id"), asin.alias("asin"), week.alias("week"),
-                     cat("category").alias("category"), cat("subcategory").alias("subcategory"))
+    return [vendor.alias("vendor_id"), asin.alias("asin"), week.alias("week"),
+            cat("category").alias("category"), cat("subcategory").alias("subcategory")]
 
 
-def cast_values(df: DataFrame) -> DataFrame:
+def number_columns() -> list[F.Column]:
     """Numeric contract columns read as doubles (``inf``/``nan`` accepted)."""
-    return df.select("load_row", *[parse_float_text(F.col(c)).alias(c) for c in NUMERIC])
+    return [parse_float_text(F.col(c)).alias(c) for c in NUMERIC]
+
+
+def normalize_ids(df: DataFrame, year_range: tuple[int, int] = (2020, 2099)) -> DataFrame:
+    """The normalised texts of each row (see :func:`id_columns`)."""
+    return df.select("load_row", *id_columns(year_range))
+
+
+def cast_values(df: DataFrame) -> DataFrame:
+    """The numbers of each row (see :func:`number_columns`)."""
+    return df.select("load_row", *number_columns())
 
 
 def _is_bad_number(c: str) -> F.Column:
@@ -111,11 +121,8 @@ def load_contract(raw: DataFrame) -> DataFrame:
     """The typed, normalised and flagged contract table (invalid rows kept)."""
     raw = snake_headers(raw)
     require_columns(raw)
-    ids = normalize_ids(raw)
-    nums = cast_values(raw)
-    typed = ids.join(nums, "load_row", "inner").select(
-        "load_row", "vendor_id", "asin", F.col("week").cast("int").alias("week"), "category", "subcategory", *NUMERIC)
-    return dq_flags(typed)
+    typed = raw.select("load_row", *id_columns(), *number_columns())
+    return dq_flags(typed.withColumn("week", F.col("week").cast("int")))
 
 
 def quarantine(table: DataFrame, n: int = 1000) -> DataFrame:
@@ -154,14 +161,17 @@ def quality_report(table: DataFrame) -> DataFrame:
 
 
 def contract_violations(raw: DataFrame, allowed: Sequence[str] = ALLOWED_CATEGORIES,
-                        loaded_types: dict | None = None) -> DataFrame:
-    """Per contract column: presence after header normalisation, type match of the
-    loaded table, and category values outside the allowed set."""
+                        loaded: DataFrame | None = None) -> DataFrame:
+    """Per contract column: presence after header normalisation, whether its type in the
+    ``loaded`` table (by default ``load_contract`` of ``raw``) is the contract's, and
+    category values outside the allowed set. A file that lacks a column can't be loaded,
+    so no type matches then."""
     raw = snake_headers(raw)
     present = set(raw.columns)
     spark = raw.sparkSession
-    if loaded_types is None:
-        loaded_types = {c: t for c, t in CONTRACT} if present >= set(CONTRACT_COLUMNS) else {}
+    if loaded is None and present >= set(CONTRACT_COLUMNS):
+        loaded = load_contract(raw)
+    loaded_types = dict(loaded.dtypes) if loaded is not None else {}
     rows = []
     if "category" in present:
         ids = normalize_ids(raw) if present >= {"load_row", "vendor_id", "asin", "week", "category", "subcategory"} \

@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklens.functions.values import round_half_even, safe_div
-from weeklens.operators.levels import nsjoin
+from weeklens.operators.levels import entity_id, nsjoin
 
 SERIES_KEY = ["level", "vendor_code", "asin", "metric"]
 HORIZONS = (4, 6, 12)
+METHODS = ("fallback", "smoothing", "seasonal", "sequence", "ensemble")
+# Ridge penalties of the seasonal model, in units of squared years and of points.
+TREND_PENALTY = 0.01
+SEASON_PENALTY = 1.0
 LOWER_IS_BETTER = ("SoROOS", "PCOGS", "Customer_Returns")
 
 
@@ -215,31 +219,29 @@ FIT_SCHEMA = ("level string, vendor_code string, asin string, metric string, hor
 
 
 def _fit_seasonal(pdf: pd.DataFrame, horizons: Sequence[int], fourier: int, z: float) -> pd.DataFrame:
-    """Least-squares fit of a linear trend plus ``fourier`` yearly harmonics; the
-    interval is ± z x residual deviation. Short series fall back to the trend alone."""
+    """Ridge fit of a linear trend plus ``fourier`` yearly harmonics, the same for every
+    length: the penalty outweighs a few points, so a short series is forecast near its
+    mean, and fades as points accumulate. The interval is ± z x residual deviation."""
     pdf = pdf.sort_values("week_start")
     t = (pd.to_datetime(pdf["week_start"]) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(float) / 7.0
     y = pdf["value"].to_numpy(float)
-    t0 = t[0]
-
-    def design(tt: np.ndarray, k: int) -> np.ndarray:
-        cols = [np.ones_like(tt), (tt - t0) / 52.0]
-        for j in range(1, k + 1):
-            ang = 2 * np.pi * j * tt / 52.1775
-            cols += [np.sin(ang), np.cos(ang)]
-        return np.column_stack(cols)
-
-    k = fourier if len(y) >= 2 * (2 * fourier + 2) else 0
-    x = design(t, k)
-    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-    resid = y - x @ coef
-    sd = float(np.std(resid)) if len(y) > 1 else 0.0
+    middle, mean = t.mean(), y.mean()
+
+    def design(tt: np.ndarray) -> np.ndarray:
+        angles = 2 * np.pi * np.outer(tt, np.arange(1, fourier + 1)) / 52.1775
+        return np.column_stack([(tt - middle) / 52.0, np.sin(angles), np.cos(angles)])
+
+    x = design(t)
+    centre = x.mean(axis=0)
+    penalty = np.diag([TREND_PENALTY] + [SEASON_PENALTY] * (2 * fourier))
+    coef = np.linalg.solve((x - centre).T @ (x - centre) + penalty, (x - centre).T @ (y - mean))
+    sd = float(np.std(y - mean - (x - centre) @ coef))
     last_t = t[-1]
     last_week = pd.Timestamp(pdf["week_start"].iloc[-1])
     rows = []
     key = pdf.iloc[0]
     for h in horizons:
-        f = float(design(np.array([last_t + h]), k) @ coef)
+        f = float(mean + (design(np.array([last_t + h]))[0] - centre) @ coef)
         rows.append((key["level"], key["vendor_code"], key["asin"], key["metric"], int(h),
                      (last_week + pd.Timedelta(days=7 * h)).date(), f, f - z * sd, f + z * sd, "seasonal"))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in FIT_SCHEMA.split(", ")])
@@ -263,11 +265,12 @@ def _lstm_forecast(y: np.ndarray, horizons: Sequence[int], window: int, units: i
                    seed: int) -> tuple[list[float], float]:
     """Train a one-layer LSTM (``units`` cells) on ``window``-value windows of the
     standardised series with Adam, then forecast recursively. Returns forecasts for
-    the horizons and the population deviation of the series."""
+    the horizons and the population deviation of the series. Weeks before the first point
+    count as the series' mean, so that a series of any length can be trained on."""
     rng = np.random.default_rng(seed)
     mu, sd = float(np.mean(y)), float(np.std(y))
     scale = sd if sd > 0 else 1.0
-    z = (y - mu) / scale
+    z = np.concatenate([np.zeros(window), (y - mu) / scale])
     xs = np.stack([z[i:i + window] for i in range(len(z) - window)])
     ts = z[window:]
     hdim = units
@@ -334,8 +337,6 @@ def _fit_sequence(pdf: pd.DataFrame, horizons: Sequence[int], window: int, units
     pdf = pdf.sort_values("week_start")
     y = pdf["value"].to_numpy(float)
     cols = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
-    if len(y) < window + 1:
-        return pd.DataFrame([], columns=cols)
     key = pdf.iloc[0]
     fc, sd = _lstm_forecast(y, horizons, window, units, epochs, seed=_stable_seed(key))
     last_week = pd.Timestamp(pdf["week_start"].iloc[-1])
@@ -355,10 +356,26 @@ def _stable_seed(key) -> int:
 def sequence_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] = HORIZONS,
                       window: int = 6, units: int = 16, epochs: int = 100) -> DataFrame:
     """A small recurrent network trained per series on ``window``-week windows and
-    rolled forward recursively; bounds ± the series' population deviation. Series
-    shorter than ``window + 1`` points are skipped. Seeds derive from the series key,
-    so reruns give the same forecasts."""
+    rolled forward recursively; bounds ± the series' population deviation. Seeds derive
+    from the series key, so reruns give the same forecasts."""
     s = _points(series, cutoff)
     hs = tuple(int(h) for h in horizons)
     return _spread(s).groupBy(*SERIES_KEY).applyInPandas(
         lambda pdf: _fit_sequence(pdf, hs, window, units, epochs), FIT_SCHEMA)
+
+
+def union_forecasts(series: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """One row per series, horizon and method, with the series' reliability; the forecast is
+    null where a method gives none."""
+    made = None
+    for method, fc in zip(METHODS, (drift_forecast, smoothing_forecast, seasonal_forecast, sequence_forecast,
+                                    ensemble_forecast), strict=True):
+        part = fc(series, horizons=horizons).select(*SERIES_KEY, "horizon", F.lit(method).alias("method"), "forecast")
+        made = part if made is None else made.unionByName(part)
+    last = series.groupBy(*SERIES_KEY).agg(F.max("week_start").alias("last_week"))
+    known = nsjoin(last, series_reliability(series).select(*SERIES_KEY, "reliability"), SERIES_KEY)
+    grid = _horizons(known, horizons).withColumn("method", F.explode(F.array(*[F.lit(m) for m in METHODS])))
+    j = nsjoin(grid, made, SERIES_KEY + ["horizon", "method"], "left")
+    return j.select("level", entity_id().alias("entity_id"), "vendor_code", "asin", "metric",
+                    F.col("horizon").cast("int").alias("horizon"), "method",
+                    F.date_add("last_week", F.col("horizon") * 7).alias("forecast_week"), "forecast", "reliability")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from weeklens.functions.values import clip_nonnull, safe_div
+from weeklens.functions.values import clip_nonnull, round_half_even, safe_div
 from weeklens.operators.levels import ENTITY, by_level, nsjoin, valued
 from weeklens.operators.stats import group_quantiles
 
@@ -167,6 +167,25 @@ def weekly_dimension_scorecard(facts: DataFrame, registry: DataFrame, cfg: Weekl
         "composite_score", "reliability")
 
 
+def score_changes(scorecard: DataFrame, cfg: WeeklyConfig = DEFAULT) -> DataFrame:
+    """Change of each entity's composite since its previous scored week, split into the
+    parts of its dimensions; ``driver`` names the largest part, null when nothing moved."""
+    before = Window.partitionBy(*ENTITY).orderBy("week_start")
+    names = [name for name, _, _ in cfg.dimensions]
+
+    def moved(c: str):
+        return F.col(c) - F.lag(c).over(before)
+
+    s = scorecard.select(
+        *ENTITY, "week_start", F.lag("week_start").over(before).alias("previous_week"),
+        round_half_even(moved("composite_score"), 6).alias("change"),
+        *[round_half_even(cfg.scale * w * moved(f"{name}_score"), 6).alias(f"{name}_part")
+          for name, w, _ in cfg.dimensions]).filter(F.col("previous_week").isNotNull())
+    most = F.greatest(*[F.abs(f"{n}_part") for n in names])
+    driver = F.coalesce(*[F.when((most > 0) & (F.abs(f"{n}_part") == most), F.lit(n)) for n in names])
+    return s.withColumn("driver", driver)
+
+
 def score_audit(scorecard: DataFrame) -> DataFrame:
     """Vendor and ASIN weekly scorecards stacked with their entity level."""
     vendor = scorecard.filter(F.col("level") == "vendor")

@@ -190,8 +190,5 @@ def period_exports(spark: SparkSession, folder: str, frequency: str = "week", ma
 
 
 def union_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Drift, smoothing and seasonal forecasts of both levels in one table."""
-    s = _series(spark, folder)
-    return insights.union_forecasts([forecast.drift_forecast(s), forecast.smoothing_forecast(s)]).withColumn(
-        "entity_id", F.when(F.col("asin").isNotNull(), F.concat_ws("_", "vendor_code", "asin"))
-        .otherwise(F.col("vendor_code")))
+    """Forecasts of every method for every series and horizon in one table."""
+    return forecast.union_forecasts(_series(spark, folder))

@@ -97,6 +97,11 @@ def weekly_dimension_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_dimension_scorecard(facts_of(spark, folder), _registry(spark, folder))
 
 
+def score_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which dimension moved each entity's composite since its previous scored week."""
+    return weekly.score_changes(weekly_dimension_scorecard(spark, folder))
+
+
 def score_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor and ASIN weekly scorecards stacked with the entity level."""
     return weekly.score_audit(weekly_dimension_scorecard(spark, folder))
