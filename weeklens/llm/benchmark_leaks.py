@@ -118,7 +118,13 @@ class _Passage:
     answer: tuple[int, ...]
 
     def common(self, words: list[int]) -> float:
-        """The share of the passage in its longest common subsequence with ``words``."""
+        """The share of the passage in its longest common subsequence with ``words``, or 0 if
+        too few of its words occur there at all for a rewording."""
+        shared = 0
+        for w in self.places.keys() & set(words):
+            shared += self.places[w].bit_count()
+        if shared < REWORDED * self.size:
+            return 0.0
         full = (1 << self.size) - 1
         v = full
         for w in words:
@@ -136,6 +142,7 @@ class _Passage:
 class _Index:
     """Benchmark passages by length: (steps in a window, passages, their places in the semantic space)."""
     table: np.ndarray  # each bucket's weighted place in the semantic space
+    known: np.ndarray  # buckets with a place other than the origin
     energy: np.ndarray
     lengths: tuple[tuple[int, tuple[_Passage, ...], np.ndarray], ...]
 
@@ -156,7 +163,7 @@ class _Index:
             place = table[_bucket(words)].sum(axis=0)
             groups.setdefault((len(words) - 1).bit_length(), []).append(
                 (_Passage(item, places, len(words), tuple(answer)), place / max(np.linalg.norm(place), 1e-9)))
-        return cls(table, weights ** 2, tuple(((1 << c) // _STEP, tuple(p for p, _ in g), np.stack([v for _, v in g]))
+        return cls(table, table.any(axis=1), weights ** 2, tuple(((1 << c) // _STEP, tuple(p for p, _ in g), np.stack([v for _, v in g]))
                                               for c, g in sorted(groups.items())))
 
     def leaks(self, w: Words) -> Iterator[tuple[int, object, int, float, bool]]:
@@ -169,10 +176,12 @@ class _Index:
         if not len(start):
             return
         sums = np.zeros((len(start) + 1, self.table.shape[1]))
-        for k in range(0, len(start), 4096):
-            some = start[k:k + 4096]
-            stop = start[k + 4096] if k + 4096 < len(start) else len(bucket)
-            sums[k + 1:k + 4097] = np.add.reduceat(self.table[bucket[some[0]:stop]], some - some[0])
+        place = np.flatnonzero(self.known[bucket])  # other words add nothing
+        step, turn = np.unique(np.searchsorted(start, place, side="right"), return_index=True)
+        for k in range(0, len(step), 4096):
+            own = turn[k:k + 4096]
+            stop = turn[k + 4096] if k + 4096 < len(step) else len(place)
+            sums[step[k:k + 4096]] = np.add.reduceat(self.table[bucket[place[own[0]:stop]]], own - own[0])
         np.cumsum(sums, axis=0, out=sums)
         energy = np.concatenate([[0], np.cumsum(np.add.reduceat(self.energy[bucket], start))])
         best: dict[tuple[int, int, int], tuple] = {}
