@@ -111,3 +111,18 @@ def test_odd_vectors_link_with_nothing(spark):
     assert {(r[0], r[1], r[2]) for r in similar_vectors.similar_vectors(df).collect()} == {
         (1, 2, 1), (2, 2, 1), *((i, 0, i) for i in (3, 4, 5, 6, None, 8, 9))}
     assert similar_vectors.similar_vectors(df.limit(0)).count() == 0
+
+
+def test_tight_bunches_inside_one_group(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.standard_normal(16)
+    bunches = centre / np.linalg.norm(centre) + 0.045 * rng.standard_normal((20, 16))
+    v = np.concatenate([np.repeat(bunches, 30, axis=0) + 1e-4 * rng.standard_normal((600, 16)), rng.standard_normal((1400, 16))])
+    rows = [(int(i), x.tolist()) for i, x in enumerate(v)]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().sort_values("vec_id")
+    unit = similar_vectors.unit_vectors(list(v))
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert linked[:600].sum() > 2 * 600 * 29
+    assert (found["n_links"].to_numpy() == linked.sum(axis=1)).all()
+    assert (found["component_id"].to_numpy() == similar_vectors.least_reachable(len(v), *np.nonzero(np.triu(linked)))).all()

@@ -2,8 +2,10 @@
 
 Equal vectors are one node. The nodes are dealt over shards, each with its own small-world
 graph, and every node queries every shard. Each batch of queries audits itself against a
-brute-force search of a few of its rows, and the beam doubles until the audit passes. The
-hits only join nodes into groups; within a group every pair is compared in double precision.
+brute-force search of a few of its rows, and the beam doubles until the audit passes. A query
+whose beam holds nothing but hits may have more of them, so it is compared with the whole
+shard. The hits only join nodes into groups; within a group every pair is compared in double
+precision.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ RECALL = 0.99
 SHARD_ROWS = 100_000
 _QUERY_PARTS = 8
 _AUDITED = 128
-_HITS = 8
+#: Beyond this beam a comparison with the whole shard is cheaper.
+_WIDEST = 32
 _BLOCK = 1024
 _SLACK = 1e-4
 _LAST = 2**63 - 1
@@ -55,23 +58,43 @@ def _graphs(dealt: DataFrame) -> DataFrame:
             .mapInPandas(build, "size int, shard int, graph binary, nodes binary"))
 
 
-def _audited_search(graph: SmallWorld, queries: np.ndarray, beam: int, cosine: float, recall: float) -> tuple[np.ndarray, np.ndarray, int]:
-    """The nearest vectors to each query, and the beam at which the audit passed."""
+def _audited_search(graph: SmallWorld, queries: np.ndarray, beam: int, cosine: float, recall: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """(ids, cosines) of the nearest vectors to each query, which queries may have hits beyond
+    those, and the beam at which the audit of the others passed."""
     some = np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int)
-    true = np.sort(queries[some] @ graph.vectors.T, axis=1)[:, -_HITS:]
-    wanted = (true >= cosine).sum(axis=1)
+    wanted = (queries[some] @ graph.vectors.T >= cosine).sum(axis=1)
     while True:
         parts = [graph.search(queries[k:k + 512], beam) for k in range(0, len(queries), 512)]
         ids, near = (np.concatenate(p) for p in zip(*parts, strict=True))
-        found = np.minimum((near[some] >= cosine).sum(axis=1), wanted)
-        if found.sum() >= recall * wanted.sum() or beam >= len(graph.vectors):
-            return ids, near, beam
-        beam = min(2 * beam, len(graph.vectors))
+        hit = (ids >= 0) & (near >= cosine)
+        full = hit.all(axis=1) & (ids.shape[1] < len(graph.vectors))
+        sure = ~full[some]
+        if hit[some][sure].sum() >= recall * wanted[sure].sum():
+            return ids, near, full, beam
+        if beam >= _WIDEST:
+            return ids, near, np.ones(len(queries), bool), beam
+        beam *= 2
+
+
+def _joined(graph: SmallWorld, queries: np.ndarray, beam: int, cosine: float, recall: float) -> tuple[np.ndarray, int]:
+    """For each vector of the graph, then each query, the first vector that hits lead to; and the beam."""
+    ids, near, full, beam = _audited_search(graph, queries, beam, cosine, recall)
+    n = len(graph.vectors)
+    row, col = np.nonzero((ids >= 0) & (near >= cosine))
+    label = least_reachable(n + len(queries), n + row, ids[row, col])
+    rest = np.flatnonzero(full)
+    for k in range(0, len(rest), 256):
+        for at in range(0, n, 16_384):
+            row, col = np.nonzero(queries[rest[k:k + 256]] @ graph.vectors[at:at + 16_384].T >= cosine)
+            a, b = label[n + rest[k + row]], label[at + col]
+            apart = a != b
+            if apart.any():
+                label = least_reachable(len(label), a[apart], b[apart])[label]
+    return label, beam
 
 
 def _hits(nodes: DataFrame, graphs: DataFrame, shards: DataFrame, cosine: float, recall: float) -> DataFrame:
-    """Links (a, b) from each node to its nearest ones in every shard, and to those with the
-    least numbers among the beam, which ties large groups together."""
+    """Links (a, b) that join each node with all its hits in every shard, directly or through others."""
     keys = ["size", "shard", "part"]
     queries = (nodes.join(F.broadcast(shards), "size")
                .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
@@ -87,13 +110,10 @@ def _hits(nodes: DataFrame, graphs: DataFrame, shards: DataFrame, cosine: float,
                     graph, names = SmallWorld.from_bytes(b["graph"].iloc[0]), np.frombuffer(b["nodes"].iloc[0], np.int64)
                     continue
                 q = unit_vectors(b["vector"].tolist()).astype(np.float32)
-                ids, near, beam = _audited_search(graph, q, beam, cosine - _SLACK, recall)
-                a = b["node"].to_numpy()[:, None]
-                other = np.where((ids >= 0) & (near >= cosine - _SLACK), names[ids], _LAST)
-                nearest = np.take_along_axis(other, np.argsort(-near, axis=1)[:, :_HITS], 1)
-                linked = np.concatenate([nearest, np.sort(other, axis=1)[:, :_HITS // 2]], 1)
-                row, col = np.nonzero((linked != _LAST) & (linked != a))
-                yield pd.DataFrame({"a": a[row, 0], "b": linked[row, col]})
+                label, beam = _joined(graph, q, beam, cosine - _SLACK, recall)
+                both = np.concatenate([names, b["node"].to_numpy()])
+                linked = np.flatnonzero(both != both[label])
+                yield pd.DataFrame({"a": both[linked], "b": both[label[linked]]})
 
     return (served.unionByName(queries, allowMissingColumns=True).repartition(*keys).sortWithinPartitions(*keys, "turn")
             .mapInPandas(search, "a long, b long"))
