@@ -154,3 +154,12 @@ def test_cached_token_ids_equal_direct_encoding():
     texts = ["a^b ^ ^^ c", None, "", "don't WE'LL ''s 12³ İx", "^", "日本語 ^語^ é ́a", "a^b c new-word!"]
     for ids, text in zip(encoder.encode(texts + texts), texts + texts, strict=True):
         assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_copies_are_found_however_many_passages(spark):
+    rng = random.Random(30)
+    passages = [" ".join(f"w{int(20_000 ** rng.random())}x" for _ in range(30)) for _ in range(4000)]
+    docs = spark.createDataFrame([(k, f" {made_up(k, 40)} ".join(passages[k::200])) for k in range(200)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, benchmark).where("share = 1").collect()}
+    assert found >= {(k % 200, k) for k in range(4000)}

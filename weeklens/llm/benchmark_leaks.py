@@ -1,16 +1,17 @@
 """Benchmark passages in training documents, copied or reworded.
 
-Words are weighted by how few documents hold them. A randomised singular value
-decomposition of the benchmark's weighted word counts, summed over Spark's partitions,
-gives a small semantic space. Overlapping windows of every document are compared with all
-benchmark passages there; a candidate counts only if the longest common subsequence of
-words, and for rewordings also the answer, bear it out.
+A passage counts as found where enough of its words stand in order. At most a known number
+of its words may then be missing, so of any larger choice of them some must be there. The
+words that are rarest in the benchmark are indexed for each passage; only stretches of a
+document that hold enough of them are compared word by word. No leak is lost that way,
+however many passages the benchmark has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,6 @@ from pyspark.sql import functions as F
 from weeklens.llm.words import Words, hash_words, slices
 from weeklens.sources.tables import read_table
 
-BUCKETS = 1 << 15
-RANK = 128
-#: Least cosine of a candidate in the semantic space.
-CANDIDATE = 0.3
 #: Share of a passage's words, in order, that makes a copy, and with the answer a rewording.
 COPY, REWORDED = 0.8, 0.6
 #: Shorter passages are no evidence of a leak and are left out.
@@ -32,82 +29,9 @@ ANSWER_WORDS = 5
 _STEP = 8
 _ITEMS = 10_000
 _SLICE = 250_000
-_PARTS = 16
-
-
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64)
-
-
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each word bucket over all of ``docs``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, total = np.zeros(BUCKETS, np.int64), 0
-        for b in batches:
-            texts = b["text"].tolist()
-            total += len(texts)
-            for i, j in slices(texts):
-                w = hash_words(texts[i:j], "letters")
-                pairs = np.unique(w.text_of() * BUCKETS + _bucket(w.hashes))
-                held += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-        some = np.flatnonzero(held)
-        yield pd.DataFrame({"bucket": np.append(some, -1), "n": np.append(held[some], total)})
-
-    counts = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    n = np.zeros(BUCKETS + 1)
-    n[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    return np.log((n[-1] + 1) / (n[:-1] + 1)) + 0.01
-
-
-def semantic_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:
-    """The leading right singular vectors (buckets x rank) of the passages' weighted counts.
-
-    Each round multiplies a random basis by the matrix and its transpose, partition by
-    partition, which hands on only the buckets it met; what reaches Spark's driver is one block of that basis at a time."""
-    rank_ = min(rank, BUCKETS)
-    basis = np.random.default_rng(5).standard_normal((BUCKETS, rank_)).astype(np.float32)
-    size = BUCKETS // _PARTS
-
-    def multiplied(shared) -> DataFrame:
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            out, used = np.zeros((BUCKETS, rank_), np.float32), np.zeros(BUCKETS, bool)
-            for b in batches:
-                texts = b["text"].tolist()
-                for i, j in slices(texts, _SLICE):
-                    w = hash_words(texts[i:j], "letters")
-                    pair, n = np.unique(w.text_of() * BUCKETS + _bucket(w.hashes), return_counts=True)
-                    row, col = pair // BUCKETS, pair % BUCKETS
-                    value = n * weights[col]
-                    value = (value / np.sqrt(np.bincount(row, value ** 2))[row]).astype(np.float32)
-                    seen = np.zeros((j - i, rank_), np.float32)
-                    np.add.at(seen, row, shared.value[col] * value[:, None])
-                    np.add.at(out, col, seen[row] * value[:, None])
-                    used[col] = True
-            for k in range(_PARTS):
-                some = k * size + np.flatnonzero(used[k * size:(k + 1) * size])
-                if len(some):
-                    yield pd.DataFrame({"part": [k], "buckets": [some.tobytes()], "sums": [out[some].tobytes()]})
-
-        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums: dict[int, np.ndarray] = {}
-            for b in batches:
-                for part, buckets, s in zip(b["part"], b["buckets"], b["sums"], strict=True):
-                    sums.setdefault(part, np.zeros((size, rank_), np.float32))[np.frombuffer(buckets, np.int64) - part * size] \
-                        += np.frombuffer(s, np.float32).reshape(-1, rank_)
-            for part, s in sums.items():
-                yield pd.DataFrame({"part": [part], "buckets": [np.arange(part * size, (part + 1) * size).tobytes()], "sums": [s.tobytes()]})
-
-        kind = "part int, buckets binary, sums binary"
-        return passages.select("text").mapInPandas(multiply, kind).repartition("part").mapInPandas(add, kind)
-
-    for _ in range(rounds + 1):
-        basis = np.linalg.qr(basis)[0].astype(np.float32)
-        product = np.zeros_like(basis)
-        for r in multiplied(passages.sparkSession.sparkContext.broadcast(basis)).toLocalIterator():
-            product[np.frombuffer(r["buckets"], np.int64)] = np.frombuffer(r["sums"], np.float32).reshape(size, rank_)
-        last, basis = basis, product
-    values, turn = np.linalg.eigh(last.T @ product)
-    return np.ascontiguousarray((last @ turn[:, values > 1e-6 * max(values.max(), 1e-9)]).astype(np.float32))
+_MASK = np.uint64((1 << 20) - 1)
+#: Indexed words looked at together, unless a single text has more.
+_FOUND = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -138,71 +62,99 @@ class _Passage:
         return any(w == first and tuple(words[i:i + n]) == self.answer for i, w in enumerate(words))
 
 
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first[i], first[i] + 1, ... of each range, ``count[i]`` of them."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 @dataclass(frozen=True)
 class _Index:
-    """Benchmark passages by length: (steps in a window, passages, their places in the semantic space)."""
-    table: np.ndarray  # each bucket's weighted place in the semantic space
-    known: np.ndarray  # buckets with a place other than the origin
-    energy: np.ndarray
-    lengths: tuple[tuple[int, tuple[_Passage, ...], np.ndarray], ...]
+    """Benchmark passages by their rarest words."""
+    passages: tuple[_Passage, ...]
+    needed: np.ndarray  # how many indexed words a stretch with the passage holds at least
+    width: np.ndarray  # words in a window for the passage
+    hop: np.ndarray  # words from one window to the next
+    words: np.ndarray  # indexed words in order
+    first: np.ndarray  # the place in ``owner`` of each word's first passage, and the end
+    owner: np.ndarray
+    seen: np.ndarray  # the last bits of indexed words
 
     @classmethod
-    def of(cls, items: pd.DataFrame, weights: np.ndarray, space: np.ndarray) -> _Index:
-        table = (space * weights[:, None]).astype(np.float32)
+    def of(cls, items: pd.DataFrame) -> _Index:
         w = hash_words(items["text"].tolist(), "letters")
         answers = hash_words(items["answer"].tolist(), "letters")
-        groups: dict[int, list] = {}
+        _, word, count = np.unique(w.hashes, return_inverse=True, return_counts=True)
+        passages, needed, keys = [], [], [np.zeros(0, np.uint64)]
         for k, item in enumerate(items["item_id"].tolist()):
-            words = w.hashes[w.first[k]:w.first[k + 1]]
+            own = slice(w.first[k], w.first[k + 1])
+            words = w.hashes[own]
             if len(words) < LEAST_WORDS:
                 continue
             places: dict[int, int] = {}
             for i, h in enumerate(words.tolist()):
                 places[h] = places.get(h, 0) | 1 << i
             answer = answers.hashes[answers.first[k]:answers.first[k + 1]].tolist() or words[-ANSWER_WORDS:].tolist()
-            place = table[_bucket(words)].sum(axis=0)
-            groups.setdefault((len(words) - 1).bit_length(), []).append(
-                (_Passage(item, places, len(words), tuple(answer)), place / max(np.linalg.norm(place), 1e-9)))
-        return cls(table, table.any(axis=1), weights ** 2, tuple(((1 << c) // _STEP, tuple(p for p, _ in g), np.stack([v for _, v in g]))
-                                              for c, g in sorted(groups.items())))
+            passages.append(_Passage(item, places, len(words), tuple(answer)))
+            needed.append(max(1, len(words) // 5))
+            missing = len(words) - ceil(REWORDED * len(words) - 1e-9)
+            keys.append(np.unique(words[np.lexsort((words, count[word[own]]))[:missing + needed[-1]]]))
+        owner, key = np.repeat(np.arange(len(passages)), np.array([len(x) for x in keys[1:]], np.int64)), np.concatenate(keys)
+        order = np.argsort(key, kind="stable")
+        indexed, first = np.unique(key[order], return_index=True)
+        seen = np.zeros(int(_MASK) + 1, bool)
+        seen[indexed & _MASK] = True
+        width = np.array([max(_STEP, 1 << (p.size - 1).bit_length()) for p in passages], np.int64)
+        return cls(tuple(passages), np.array(needed, np.int64), width, np.maximum(_STEP, width // 4), indexed,
+                   np.append(first, len(key)), owner[order], seen)
+
+    def _windows(self, w: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, passage, window) wherever enough indexed words of a passage stand close together."""
+        place = np.flatnonzero(self.seen[w.hashes & _MASK])
+        word = np.searchsorted(self.words, w.hashes[place])
+        known = self.words[np.minimum(word, len(self.words) - 1)] == w.hashes[place] if len(self.words) else np.zeros(len(place), bool)
+        place, word = place[known], word[known]
+        count = self.first[word + 1] - self.first[word]
+        before = np.append(0, np.cumsum(count))
+        edges = np.searchsorted(place, w.first)  # where each text begins among the places
+        i = 0
+        while i < len(edges) - 1:
+            j = max(i + 1, int(np.searchsorted(before[edges], before[edges[i]] + _FOUND, side="right")) - 1)
+            some = slice(edges[i], edges[j])
+            i = j
+            total = len(w.hashes)
+            found = np.sort(self.owner[_ranges(self.first[word[some]], count[some])] * total + np.repeat(place[some], count[some]))
+            p, at = found // total, found % total
+            last = np.arange(len(found)) + self.needed[p] - 1
+            begin = np.flatnonzero(last < len(found))
+            last = last[begin]
+            close = (p[last] == p[begin]) & (at[last] - at[begin] < self.width[p[begin]] + 2 * self.hop[p[begin]])
+            begin, last = begin[close], last[close]
+            text = np.searchsorted(w.first, at[begin], side="right") - 1
+            same = at[last] < w.first[text + 1]
+            begin, last, text = begin[same], last[same], text[same]
+            p, a, b = p[begin], at[begin] - w.first[text], at[last] - w.first[text]
+            width, hop = self.width[p], self.hop[p]
+            final = np.maximum(0, -((width - w.first[text + 1] + w.first[text]) // hop))  # this window reaches the end of the text
+            low = np.clip((b - width - hop) // hop + 1, 0, final)
+            n = np.maximum(0, np.minimum(a // hop + 1, final) - low + 1)
+            code = np.unique((np.repeat(text, n) * len(self.passages) + np.repeat(p, n)) * total + _ranges(low, n))
+            pair, window = code // total, code % total
+            yield from zip((pair // len(self.passages)).tolist(), (pair % len(self.passages)).tolist(), window.tolist(), strict=True)
 
     def leaks(self, w: Words) -> Iterator[tuple[int, object, int, float, bool]]:
         """(text, item_id, first word of the window, share, answered) of every leak in some texts."""
-        bucket, count = _bucket(w.hashes), np.diff(w.first)
-        steps = -(-count // _STEP)
-        begin = np.concatenate([[0], np.cumsum(steps)])
-        text = np.repeat(np.arange(len(count)), steps)
-        start = w.first[text] + (np.arange(begin[-1]) - begin[text]) * _STEP
-        if not len(start):
-            return
-        sums = np.zeros((len(start) + 1, self.table.shape[1]))
-        place = np.flatnonzero(self.known[bucket])  # other words add nothing
-        step, turn = np.unique(np.searchsorted(start, place, side="right"), return_index=True)
-        for k in range(0, len(step), 4096):
-            own = turn[k:k + 4096]
-            stop = turn[k + 4096] if k + 4096 < len(step) else len(place)
-            sums[step[k:k + 4096]] = np.add.reduceat(self.table[bucket[place[own[0]:stop]]], own - own[0])
-        np.cumsum(sums, axis=0, out=sums)
-        energy = np.concatenate([[0], np.cumsum(np.add.reduceat(self.energy[bucket], start))])
-        best: dict[tuple[int, int, int], tuple] = {}
-        for n, (size, passages, places) in enumerate(self.lengths):
-            hop = max(1, size // 4)
-            own = np.arange(len(start)) - begin[text]
-            at = np.flatnonzero((own % hop == 0) & ((own == 0) | (own + size < steps[text] + hop)))
-            end = np.minimum(at + size, begin[text[at] + 1])
-            for k in range(0, len(at), 4096):
-                a, e = at[k:k + 4096], end[k:k + 4096]
-                near = (sums[e] - sums[a]).astype(np.float32) @ places.T
-                for i, p in zip(*np.nonzero(near >= CANDIDATE * np.sqrt(energy[e] - energy[a])[:, None]), strict=True):
-                    t = int(text[a[i]])
-                    first = max(w.first[t], start[a[i]] - hop * _STEP)
-                    words = w.hashes[first:min(w.first[t + 1], start[a[i]] + (size + hop) * _STEP)].tolist()
-                    share = passages[p].common(words)
-                    if share >= REWORDED and share > best.get((t, n, p), (0,))[0]:
-                        best[t, n, p] = (share, int(first - w.first[t]), passages[p].answered(words))
-        for (t, n, p), (share, first, answered) in best.items():
+        best: dict[tuple[int, int], tuple] = {}
+        for t, p, window in self._windows(w):
+            hop = int(self.hop[p])
+            start = w.first[t] + window * hop
+            first = max(w.first[t], start - hop)
+            words = w.hashes[first:min(w.first[t + 1], start + self.width[p] + hop)].tolist()
+            share = self.passages[p].common(words)
+            if share >= REWORDED and share > best.get((t, p), (0,))[0]:
+                best[t, p] = (share, int(first - w.first[t]), self.passages[p].answered(words))
+        for (t, p), (share, first, answered) in best.items():
             if share >= COPY or answered:
-                yield t, self.lengths[n][1][p].item_id, first, share, answered
+                yield t, self.passages[p].item_id, first, share, answered
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -224,8 +176,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = -(-items.count() // _ITEMS)
     if not blocks:
         return spark.createDataFrame([], schema)
-    weights = word_weights(docs)
-    space = semantic_space(items, weights)
 
     def leaks_of(shared) -> DataFrame:
         def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = None
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toPandas()
-        found = leaks_of(spark.sparkContext.broadcast(_Index.of(block, weights, space)))
+        found = leaks_of(spark.sparkContext.broadcast(_Index.of(block)))
         out = found if out is None else out.unionByName(found)
     return out
 
