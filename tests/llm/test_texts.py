@@ -163,3 +163,11 @@ def test_copies_are_found_however_many_passages(spark):
     benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, benchmark).where("share = 1").collect()}
     assert found >= {(k % 200, k) for k in range(4000)}
+
+
+def test_short_passages_must_stand_whole(spark):
+    docs = spark.createDataFrame([(1, f"{made_up(31, 50)} Who wrote Emma? {made_up(32, 50)}"), (2, "who then wrote the book emma"), (3, "emma wrote who"), (4, "who wrote")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "who wrote Emma"), (2, "?!")], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"], r["share"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()] == [(1, 1, 1.0)]
+    assert benchmark_leaks.find_leaks(docs, benchmark.where("item_id = 2")).count() == 0

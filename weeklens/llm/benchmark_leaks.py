@@ -23,7 +23,7 @@ from weeklens.sources.tables import read_table
 
 #: Share of a passage's words, in order, that makes a copy, and with the answer a rewording.
 COPY, REWORDED = 0.8, 0.6
-#: Shorter passages are no evidence of a leak and are left out.
+#: Shorter passages count only where all their words stand in one unbroken run.
 LEAST_WORDS = 8
 ANSWER_WORDS = 5
 _STEP = 8
@@ -34,16 +34,24 @@ _MASK = np.uint64((1 << 20) - 1)
 _FOUND = 1_000_000
 
 
+def _holds(words: list[int], run: tuple[int, ...]) -> bool:
+    n, first = len(run), run[0]
+    return any(w == first and tuple(words[i:i + n]) == run for i, w in enumerate(words))
+
+
 @dataclass(frozen=True)
 class _Passage:
     item_id: object
     places: dict[int, int]  # word: the bits of its places in the passage
     size: int
     answer: tuple[int, ...]
+    run: tuple[int, ...]  # all words of a short passage
 
     def common(self, words: list[int]) -> float:
         """The share of the passage in its longest common subsequence with ``words``, or 0 if
         too few of its words occur there at all for a rewording."""
+        if self.run:
+            return float(_holds(words, self.run))
         shared = 0
         for w in self.places.keys() & set(words):
             shared += self.places[w].bit_count()
@@ -58,8 +66,7 @@ class _Passage:
         return (self.size - v.bit_count()) / self.size
 
     def answered(self, words: list[int]) -> bool:
-        n, first = len(self.answer), self.answer[0]
-        return any(w == first and tuple(words[i:i + n]) == self.answer for i, w in enumerate(words))
+        return _holds(words, self.answer)
 
 
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -88,15 +95,16 @@ class _Index:
         for k, item in enumerate(items["item_id"].tolist()):
             own = slice(w.first[k], w.first[k + 1])
             words = w.hashes[own]
-            if len(words) < LEAST_WORDS:
+            if not len(words):
                 continue
+            short = len(words) < LEAST_WORDS
             places: dict[int, int] = {}
             for i, h in enumerate(words.tolist()):
                 places[h] = places.get(h, 0) | 1 << i
             answer = answers.hashes[answers.first[k]:answers.first[k + 1]].tolist() or words[-ANSWER_WORDS:].tolist()
-            passages.append(_Passage(item, places, len(words), tuple(answer)))
-            needed.append(max(1, len(words) // 5))
-            missing = len(words) - ceil(REWORDED * len(words) - 1e-9)
+            passages.append(_Passage(item, places, len(words), tuple(answer), tuple(words.tolist()) if short else ()))
+            needed.append(len(words) if short else len(words) // 5)
+            missing = 0 if short else len(words) - ceil(REWORDED * len(words) - 1e-9)
             keys.append(np.unique(words[np.lexsort((words, count[word[own]]))[:missing + needed[-1]]]))
         owner, key = np.repeat(np.arange(len(passages)), np.array([len(x) for x in keys[1:]], np.int64)), np.concatenate(keys)
         order = np.argsort(key, kind="stable")
@@ -163,8 +171,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part of the passage's words that stands there in order. From ``COPY`` on
     it is a leak, from ``REWORDED`` on if the answer stands there too: the ``answer`` column of
-    ``benchmark`` if it has one, else the passage's last words. Case and punctuation do not
-    count. Null and empty texts hold and match nothing. Repeated rows are judged one by one.
+    ``benchmark`` if it has one, else the passage's last words. A passage of fewer than
+    ``LEAST_WORDS`` words must stand there whole and unbroken. Case and punctuation do not count. Null and empty texts hold and match nothing. Repeated rows are judged one by one.
 
     The benchmark is compared in blocks of bounded size, each with all documents."""
     kind, item = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
