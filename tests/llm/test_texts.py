@@ -38,6 +38,7 @@ def test_identifiers_in_plain_sight_and_in_disguise():
     assert spans("call +49 (30) 123-4567 now") == [("phone", "+49 (30) 123-4567", False)]
     assert spans("write jo [at] mail [dot] example.com soon") == [("email", "jo [at] mail [dot] example.com", True)]
     assert spans("пиши jо@exаmple.com")[-1][2]
+    assert spans("İzmir: jo [at] mail [dot] example.com, İ") == [("email", "jo [at] mail [dot] example.com", True)]
     assert spans("") == []
 
 

@@ -106,8 +106,8 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
 def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
     """Identifiers that appear only once disguises are undone, as spans of ``text``."""
     plain = text if text.isascii() or not _BEYOND_LATIN.search(text) else text.translate(_PLAIN)
-    lower = plain.lower()
-    changes = _rewrites(lower) if len(lower) == len(text) else []
+    # a dotted capital I would become two characters, which shifts all places after it
+    changes = _rewrites("İ".join(part.lower() for part in plain.split("İ")))
     if plain == text and not changes:
         return []
     pieces, marks, at, size = [], [(0, 0)], 0, 0  # marks: (place in the plain text, place in the source)
