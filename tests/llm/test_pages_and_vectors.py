@@ -26,6 +26,14 @@ def test_blocks_of_careless_markup():
     assert text_blocks(None) == text_blocks("") == text_blocks("<!-- open") == []
 
 
+def test_head_without_end_and_self_closed_elements():
+    head = "<head><title>T</title><meta charset=utf-8><script>var t='<p>no</p>';</script>"
+    texts = lambda html: [b.text for b in text_blocks(html)]
+    assert texts(f"{head}<body><p>one</p>") == texts(f"{head}<p>one</p>") == texts(f"{head}</head><body><p>one</p>") == ["one"]
+    assert texts("<p>one <svg class='a' /> two</p><iframe src='x'/><p>three</p>") == ["one", "two", "three"]
+    assert texts("<iframe src=http://a/>no</iframe><svg><path d='M0'/>no</svg><p>one</p>") == ["one"]
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     labeller = main_text.BlockLabeller()

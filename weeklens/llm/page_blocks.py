@@ -6,9 +6,12 @@ import re
 from html import unescape
 from typing import NamedTuple
 
+#: The rest of a tag that closes itself; a slash that ends an unquoted value does not count.
+_SELF_CLOSED = r"""(?:[^>"'=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)?+|"[^"]*+"|'[^']*+')*+/>"""
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|template|noscript|iframe|svg|head|select|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|template|noscript|iframe|svg|select|textarea)\b(?!{_SELF_CLOSED})[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    |<title\b(?!{_SELF_CLOSED})[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)
     |<[!?][^>]*>
     |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-z][^>]*>""", re.S | re.I | re.X)
@@ -19,7 +22,8 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr br img".split())
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
+#: Elements that hold nothing here. The head is one: its end tag may be left out, and what it may hold shows no text.
+_VOID = frozenset("area base col embed head hr input link meta param source track".split())
 #: Elements whose end tag may be left out, with the elements that they end when they begin.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
@@ -35,8 +39,8 @@ class Block(NamedTuple):
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order: runs of text that no block element divides.
 
-    Character references are decoded and white space becomes one blank. Comments, the
-    head, scripts, styles and other elements without visible text are left out; end tags
+    Character references are decoded and white space becomes one blank. Comments,
+    titles, scripts, styles and other elements without visible text are left out; end tags
     may be missing or stray."""
     html = html or ""
     out: list[Block] = []
