@@ -134,3 +134,16 @@ def test_tight_bunches_inside_one_group(spark):
     assert linked[:600].sum() > 2 * 600 * 29
     assert (found["n_links"].to_numpy() == linked.sum(axis=1)).all()
     assert (found["component_id"].to_numpy() == similar_vectors.least_reachable(len(v), *np.nonzero(np.triu(linked)))).all()
+
+
+def test_archives_do_not_depend_on_file_splits(spark, tmp_path):
+    html = "x" * 900 + web_archive.MARK + "y" * 900
+    path = str(tmp_path / "archives")
+    web_archive.write_archives(spark.createDataFrame([(k, "u", f"{k}{html}") for k in range(3)], "page_id long, url string, html string").coalesce(1), path)
+    records = web_archive.read_archives(spark, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = {(r["page_id"], r["payload_bytes"]) for r in records.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {(k, len(html) + 1) for k in range(3)}

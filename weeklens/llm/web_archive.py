@@ -104,7 +104,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Payloads are hashed where they are read. Only those that hold a record mark are put
     together again from their pieces."""
-    pieces = _pieces(spark, path)
+    pieces = saved(_pieces(spark, path), "archive-texts")  # another read could split the files elsewhere and number them anew
     fields = _parsed(F.col("value"))
     kept = ["page_id", "record_type", "url", "noted_digest", "refers_to"]
     candidates = saved(pieces.select(
