@@ -2,6 +2,8 @@
 
 import os
 import re
+from base64 import b32encode
+from hashlib import sha1
 from html import unescape
 
 import duckdb
@@ -147,3 +149,17 @@ def test_archives_do_not_depend_on_file_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert found == {(k, len(html) + 1) for k in range(3)}
+
+
+def test_archived_pages_state_the_digest_and_size_of_the_payload(spark, tmp_path):
+    texts = ["a", None, "", f"b {web_archive.MARK}Content-Length: 3\r\n\r\n", "a", "日本", "a", f"b {web_archive.MARK}Content-Length: 3\r\n\r\n"]
+    rows = [(9 - k, f"u{k}", t, "x") for k, t in enumerate(texts)]
+    kind = "page_id int, url string, html string, record_type string"
+    spark.createDataFrame(rows, kind).repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
+    payloads = {k: (t or "").encode() for k, _, t, _ in rows}
+    first = {t: min(k for k, u in payloads.items() if u == t) for t in payloads.values()}
+    found = {r["page_id"]: tuple(r)[1:] for r in web_archive.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {k: (len(t), b32encode(sha1(t).digest()).decode(), *(("response", None) if first[t] == k else ("revisit", first[t])))
+                     for k, t in payloads.items()}
+    spark.createDataFrame([], kind).write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert web_archive.archived_pages(spark, str(tmp_path / "none")).count() == 0

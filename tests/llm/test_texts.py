@@ -3,8 +3,11 @@
 import os
 import random
 import re
+import time
+from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from weeklens.llm import benchmark_leaks, language, packing, personal_data, repeated_spans, similar_texts
@@ -34,6 +37,7 @@ def test_identifiers_in_plain_sight_and_in_disguise():
     spans = lambda t: [(k, t[s:e], d) for k, s, e, d in personal_data.personal_spans(t)]
     assert spans("mail jo.doe@example.com, 10.0.0.255 or 10.0.0.256") == [
         ("email", "jo.doe@example.com", False), ("ip", "10.0.0.255", False)]
+    assert spans(f"{'0' * 5000}.1.2.3, {'9' * 5000}.1.2.3") == [("ip", f"{'0' * 5000}.1.2.3", False)]
     assert spans("card 4111 1111-1111 1111 not 4111 1111 1111 1112") == [("card", "4111 1111-1111 1111", False)]
     assert spans("call +49 (30) 123-4567 now") == [("phone", "+49 (30) 123-4567", False)]
     assert spans("write jo [at] mail [dot] example.com soon") == [("email", "jo [at] mail [dot] example.com", True)]
@@ -172,3 +176,15 @@ def test_short_passages_must_stand_whole(spark):
     benchmark = spark.createDataFrame([(1, "who wrote Emma"), (2, "?!")], "item_id long, text string")
     assert [(r["doc_id"], r["item_id"], r["share"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()] == [(1, 1, 1.0)]
     assert benchmark_leaks.find_leaks(docs, benchmark.where("item_id = 2")).count() == 0
+
+
+def test_plans_for_many_lengths_end_soon_and_open_no_sequence():
+    sizes = np.clip(np.random.default_rng(1).lognormal(6, 1, 300_000).astype(int) + 1, 1, 4096)
+    counts = Counter(sizes.tolist())
+    begun = time.monotonic()
+    plan = packing.plan_bins(counts)
+    assert time.monotonic() - begun < 30
+    first_fill = sum(b.times for b in packing._first_fill(counts, packing.CAPACITY))
+    used = int((plan["bin"] + (plan["last"] - plan["first"]) // plan["each"]).max()) + 1
+    assert -(-int(sizes.sum()) // packing.CAPACITY) <= used <= first_fill
+    assert (plan["last"] - plan["first"] + 1).groupby(plan["length"]).sum().to_dict() == counts

@@ -26,6 +26,7 @@ from weeklens.sources.tables import read_table
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 _BUCKETS = 512
+ATTEMPTS = 50_000
 _MARK = "^"  # stands between runs that are encoded together
 _TOGETHER = 256
 
@@ -161,43 +162,55 @@ def _first_fill(counts: dict[int, int], capacity: int) -> list[Bins]:
     return bins
 
 
-def _best_swap(giver: Bins, taker: Bins) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
+def _best_swap(giver: Bins, taker: Bins) -> tuple[Counter, Counter] | None:
     """What to hand from an emptier to a fuller bin: one or two pieces for none or one,
     so that the fuller bin gains most."""
-    best, gain = None, 0
     sizes = sorted(giver.sizes)
-    gifts = [(a,) for a in sizes] + [(a, b) for i, a in enumerate(sizes) for b in sizes[i:] if a != b or giver.sizes[a] > 1]
-    for gift in gifts:
-        for back in [(), *((s,) for s in taker.sizes)]:
-            if gain < (more := sum(gift) - sum(back)) <= taker.free:
-                best, gain = (gift, back), more
-    return best
+    pairs = [(a, b) for i, a in enumerate(sizes) for b in sizes[i:] if a != b or giver.sizes[a] > 1]
+    gifts = sorted([(a, (a,)) for a in sizes] + [(a + b, (a, b)) for a, b in pairs])
+    backs = np.array([0, *taker.sizes])
+    totals = np.array([g[0] for g in gifts])
+    best = np.searchsorted(totals, backs + taker.free, side="right") - 1  # the largest gift that fits for each piece given back
+    gains = np.where(best >= 0, totals[best] - backs, 0)
+    k = int(gains.argmax())
+    return (Counter(gifts[best[k]][1]), Counter([int(backs[k])] if k else [])) if gains[k] > 0 else None
 
 
-def _swap_until_empty(bins: list[Bins], capacity: int) -> list[Bins]:
+def _swap_until_empty(bins: list[Bins], capacity: int, attempts: int = ATTEMPTS) -> list[Bins]:
     """Local search: while more bins are used than the total length needs, move or swap
-    pieces out of the emptiest bins. Each step raises the sum of squared fills."""
+    pieces out of the emptiest bins into the others, the emptiest of these first.
+
+    Each swap raises the sum of squared fills and none opens a bin, so the search can stop
+    anywhere: once nothing helps, or after ``attempts`` pairs of bins."""
     needed = -(-sum((capacity - b.free) * b.times for b in bins) // capacity)
     full, loose = [b for b in bins if not b.free], [b for b in bins if b.free]
-    moved = True
-    while moved and sum(b.times for b in full) + sum(b.times for b in loose) > needed:
-        moved = False
+    stuck = 0
+    while stuck < len(loose) and attempts > 0 and sum(b.times for b in full) + sum(b.times for b in loose) > needed:
         loose.sort(key=lambda b: -b.free)
-        for i, giver in enumerate(loose):
-            for taker in reversed(loose[i:]):
-                if taker is giver and giver.times < 2 or not (swap := _best_swap(giver, taker)):
-                    continue
-                times = giver.times // 2 if taker is giver else min(giver.times, taker.times)
-                gift, back = Counter(swap[0]), Counter(swap[1])
-                changed = [Bins(giver.sizes - gift + back, times, capacity), Bins(taker.sizes + gift - back, times, capacity)]
-                giver.times -= times
-                taker.times -= times
-                loose = [b for b in [*loose, *changed] if b.times and b.sizes and b.free]
-                full += [b for b in changed if b.sizes and not b.free]
-                moved = True
-                break
-            if moved:
-                break
+        giver = loose.pop(stuck)
+        if giver.times > 1:  # the other half can take
+            loose.insert(stuck, Bins(giver.sizes, giver.times - giver.times // 2, capacity))
+            giver.times //= 2
+        others, moved = loose, False
+        loose = others[:stuck]
+        for taker in others[stuck:]:
+            attempts -= 1
+            swap = _best_swap(giver, taker) if giver.sizes and attempts > 0 else None
+            if not swap:
+                loose.append(taker)
+                continue
+            moved, times = True, min(giver.times, taker.times)
+            gift, back = swap
+            filled = Bins(taker.sizes + gift - back, times, capacity)
+            (loose if filled.free else full).append(filled)
+            if taker.times > times:
+                loose.append(Bins(taker.sizes, taker.times - times, capacity))
+            if giver.times > times:
+                loose.append(Bins(giver.sizes, giver.times - times, capacity))
+            giver = Bins(giver.sizes - gift + back, times, capacity)
+        if giver.sizes:
+            loose.append(giver)
+        stuck = 0 if moved else stuck + 1
     return full + loose
 
 

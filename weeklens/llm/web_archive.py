@@ -1,7 +1,7 @@
 """Web archives (WARC): pages written as records, and records read back safely.
 
-Reading splits archives at every occurrence of the record mark, so large files are read in
-parallel, but the mark may also stand inside a page. Each piece is therefore only a
+Reading splits archives at every occurrence of the record mark, but the mark may also stand
+inside a page. Each piece is therefore only a
 candidate that names the place of its successor. Jumping along these pointers from the
 start of the file, twice as far each time, keeps the true records; all else is payload.
 """
@@ -23,8 +23,8 @@ from weeklens.sources.tables import read_table
 MARK = "WARC/1.1\r\n"
 _LINE = "\r\n"
 _HTTP = f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}{_LINE}"
-#: An archive file holds at most so many records, which bounds the work on one file.
-RECORDS_PER_FILE = 100_000
+#: An archive file holds at most so many records. It is compressed and read by one task.
+RECORDS_PER_FILE = 10_000
 _LAST = 2**63 - 1
 
 
@@ -46,7 +46,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     marked = pages.select(order.alias("id"), "url", payload.alias("payload"), base32_sha1(payload.cast("binary")).alias("digest"))
     seen = marked.where(F.octet_length("payload") >= least_bytes).select("id", "digest").distinct()
     first = seen.groupBy("digest").agg(F.min("id").alias("first"))
-    later = seen.join(first, "digest").where("id > first")
+    later = saved(seen.join(first, "digest").where("id > first"), "later-copies")  # as a file its size is known, so few copies move no page
     record = marked.join(later, ["id", "digest"], "left")
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.when(F.col(c) == _LAST, "").otherwise(F.col(c).cast("string")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_LINE))
@@ -58,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), F.coalesce(line("WARC-Refers-To", urn("first")), F.lit("")),
         line("Content-Type", F.lit("application/http;msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")),
         F.lit(_LINE), block, F.lit(_LINE))
-    record.select(text).write.option("lineSep", _LINE).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    record.select(text).write.option("lineSep", _LINE).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -103,12 +103,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     noted_digest (as the record states it), payload_bytes and payload_digest (as read).
 
     Payloads are hashed where they are read. Only those that hold a record mark are put
-    together again from their pieces."""
-    pieces = saved(_pieces(spark, path), "archive-texts")  # another read could split the files elsewhere and number them anew
+    together again from their pieces, which a second read finds by their hash and length."""
+    pieces = _pieces(spark, path)
     fields = _parsed(F.col("value"))
     kept = ["page_id", "record_type", "url", "noted_digest", "refers_to"]
     candidates = saved(pieces.select(
-        "file", "block", "piece", F.octet_length("value").alias("length"), fields["size"].alias("size"),
+        "file", "block", "piece", F.octet_length("value").alias("length"), F.xxhash64("value").alias("hash"), fields["size"].alias("size"),
         *[fields[k].alias(k) for k in kept], F.octet_length(fields["payload"]).cast("long").alias("payload_bytes"),
         base32_sha1(fields["payload"]).alias("payload_digest")), "archive-pieces")
     before = Window.partitionBy("file").orderBy("block", "piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,8 +129,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         follow, "piece long, record long, pieces long"), "archive-chains")
     records = candidates.join(chained.where("piece = record"), "piece")
     whole = records.where("pieces = 1").select(*kept, "payload_bytes", "payload_digest")
-    broken = pieces.select("piece", "value").join(chained.where("pieces > 1"), "piece")
-    mended = broken.groupBy("record").agg(F.array_join(F.transform(
+    broken = saved(candidates.select("piece", "hash", "length").join(chained.where("pieces > 1"), "piece"), "cut-records")
+    texts = (pieces.select("value", F.xxhash64("value").alias("hash"), F.octet_length("value").alias("length"))
+             .join(broken.select("hash", "length").distinct(), ["hash", "length"], "left_semi").dropDuplicates(["hash", "length"]))
+    mended = broken.join(texts, ["hash", "length"]).groupBy("record").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("piece", "value"))), lambda p: p["value"]), MARK).alias("value"))
     fields = _parsed(F.col("value"))
     mended = mended.select(*[fields[k].alias(k) for k in kept], F.octet_length(fields["payload"]).cast("long").alias("payload_bytes"),
