@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from weeklens.operators import contract, deliveries, forecast, weekly
+from weeklens.operators import contract, deliveries, forecast, headers, weekly
 
 SUNDAY = dt.date(2023, 12, 24)
 FACTS = "vendor_code string, asin string, metric string, week_start date, value double"
@@ -106,3 +106,51 @@ def test_contract_check_finds_wrong_type_and_missing_column(spark):
     wrong = contract.load_contract(raw).withColumn("gms", contract.F.col("gms").cast("string"))
     assert rows_of(contract.contract_violations(raw, loaded=wrong).filter("NOT type_ok"), "column") == {("gms",)}
     assert rows_of(contract.contract_violations(raw.drop("asp")).filter("NOT present"), "column") == {("asp",)}
+
+
+HEADERS = {
+    "Vendor,ASIN,Week": (",", ["Vendor", "ASIN", "Week"]),
+    'a;b;"c,d,e,f";g': (";", ["a", "b", "c,d,e,f", "g"]),
+    "x|x|x.1|X|x|x.03": ("|", ["x", "x.2", "x.1", "X", "x.3", "x.03"]),
+    ' "say ""hi""" ,, " " ,\u0001,\u0001': (",", ['say "hi"', "Unnamed: 1", "Unnamed: 2", "\u0001", "\u0001.1"]),
+    'a\tb\tc,"d\te': ("\t", ["a", "b", 'c,"d\te']),
+    'a\tb,"c\td': (",", ["a\tb", '"c\td']),
+    "": (",", ["Unnamed: 0"]),
+    "a.1,a.1,a,a,a.2": (",", ["a.1", "a.1.1", "a", "a.3", "a.2"]),
+    ";,": (",", [";", "Unnamed: 1"]),
+}
+
+
+def test_header_lines_of_all_dialects(spark):
+    files = spark.createDataFrame(list(enumerate(HEADERS)), "file_id long, header_line string")
+    found = {}
+    for r in headers.file_headers(files).orderBy("file_id", "position").collect():
+        found.setdefault(r["file_id"], (r["delimiter"], []))[1].append(r["header"])
+    assert list(found.values()) == list(HEADERS.values())
+
+
+def test_week_dictionary_names_the_earliest_week(spark):
+    facts = spark.createDataFrame([("V", "A", "GV", week(0), 1.0), ("V", "A", "GV", week(60), None)], FACTS)
+    words = deliveries.week_synonyms(deliveries.weekly_calendar(facts)).cache()
+    found = {r["week_text"]: (r["week_label"], r["weeks"]) for r in words.collect()}
+    assert len(found) == words.count()
+    for text in ("01/28/2024-02/03/2024", "01/28/2024 - 02/03/2024", "01/28/2024 – 02/03/2024", "W05 2024", "2024-W05", "2024W05",
+                 "Week 05 2024", "Week 5 2024", "Week 05 2024 Q1"):
+        assert found[text] == ("2024W05", 1)
+    assert found["Week 05"] == ("2024W05", 2) and found["Week 12 2024"] == ("2024W12", 1) and "Week 5" not in found
+    texts = spark.createDataFrame([(t,) for t in ("W05 2024", "w05 2024", "Week 05", "soon", None)], "week_text string")
+    year = spark.createDataFrame([(2025,)], "dominant_year int")
+    resolved = {r["week_text"]: (r["week_start"], r["listed"]) for r in deliveries.resolve_with_synonyms(texts, words, year).collect()}
+    assert resolved == {"W05 2024": (dt.date(2024, 1, 28), True), "w05 2024": (dt.date(2024, 1, 28), False),
+                        "Week 05": (dt.date(2025, 1, 26), False), "soon": (None, False)}
+
+
+def test_sales_change_by_cause(spark):
+    last, now = week(0), week(52)
+    sales = [("new", now, 5.0, 1.0), ("gone", last, 7.0, 2.0), ("both", last, 10.0, 5.0), ("both", now, 18.0, 6.0),
+             ("units?", last, 3.0, None), ("units?", now, 4.0, 2.0), ("zero", last, 0.0, 1.0), ("zero", now, 2.0, 1.0)]
+    rows = [("V", a, m, w, v) for a, w, g, u in sales for m, v in (("Product_GMS", g), ("Net_Ordered_Units", u))]
+    rows += [("V", None, "Product_GMS", now, 99.0), ("W", "x", "Product_GMS", now, 1.0), ("V", "both", "GV", now, 50.0)]
+    [row] = deliveries.sales_bridge(spark.createDataFrame(rows, FACTS)).collect()
+    # volume: one more unit at 2.0; price: the rest of the 8.0
+    assert tuple(row) == ("V", now, 29.0, 20.0, 9.0, 7.0, -7.0, 2.0, 6.0, 1.0)

@@ -44,10 +44,14 @@ def test_rerun_replaces_its_run_only(spark, tmp_path):
     assert {(r["run_id"], r["vendor_code"]) for r in spark.read.parquet(f"{out}/by_vendor").collect()} == {("r1", "V1"), ("r2", "V1"), ("r2", "V2")}
 
 
-def test_written_files_are_sorted(spark, tmp_path):
-    rows = [(f"w{k % 2}", (k * 37) % 101) for k in range(400)]
+def test_written_files_are_sorted_and_do_not_overlap(spark, tmp_path):
+    rows = [("small" if k % 10 == 0 else "large", (k * 37) % 1009) for k in range(1000)]
     path = str(tmp_path / "sorted")
-    write_partitioned(spark.createDataFrame(rows, "week string, n int").repartition(5), path, "week", ("n",), files_per_partition=1)
-    for week in ("w0", "w1"):
-        values = [r["n"] for r in spark.read.parquet(f"{path}/week={week}").coalesce(1).collect()]
-        assert values == sorted(values) and len(values) == 200
+    write_partitioned(spark.createDataFrame(rows, "week string, n int").repartition(5), path, "week", ("n",), rows_per_file=100)
+    files = {}
+    for r in spark.read.parquet(path).select("week", "n", "_metadata.file_path", "_metadata.row_index").orderBy("row_index").collect():
+        files.setdefault((r["week"], r["file_path"]), []).append(r["n"])
+    assert all(values == sorted(values) for values in files.values())
+    for week, least in (("small", 1), ("large", 9)):
+        own = sorted(values for (w, _), values in files.items() if w == week)
+        assert len(own) >= least and sum(own, []) == sorted(n for w, n in rows if w == week)

@@ -101,6 +101,64 @@ def week_synonym_audit(rows: DataFrame, cells: DataFrame) -> DataFrame:
         F.coalesce("wide_headers", F.lit(0).cast("long")).alias("wide_headers"), "files", "spellings")
 
 
+def week_synonyms(calendar: DataFrame) -> DataFrame:
+    """Every usual spelling of the weeks of ``calendar`` and the week it stands for.
+
+    A spelling without a year fits several weeks; the earliest one owns it, and ``weeks``
+    says how many share it."""
+    day = lambda c: F.date_format(c, "MM/dd/yyyy")
+    year, n = F.col("fiscal_year").cast("string"), F.col("fiscal_week").cast("string")
+    nn = F.lpad(n, 2, "0")
+    text = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+    first, last = day("week_start"), day("week_end")
+    spellings = F.array(
+        text(first, "-", last), text(first, " - ", last), text(first, " \u2013 ", last), text("W", nn, " ", year), text(year, "-W", nn),
+        text(year, "W", nn), text("Week ", nn), text("Week ", nn, " ", year), text("Week ", n, " ", year),
+        text("Week ", nn, " ", year, " ", F.col("quarter")))
+    each = calendar.select(F.explode(F.array_distinct(spellings)).alias("week_text"), "week_label", "week_start", "week_end")
+    return each.groupBy("week_text").agg(F.min_by(F.struct("week_label", "week_start", "week_end"), "week_start").alias("w"),
+                                         F.count(F.lit(1)).alias("weeks")).select("week_text", "w.*", "weeks")
+
+
+def resolve_with_synonyms(week_texts: DataFrame, synonyms: DataFrame, dominant: DataFrame) -> DataFrame:
+    """``week_text``, ``week_start`` and ``listed`` of each distinct text: looked up in ``synonyms``, and only
+    texts that are missing there, or shared by several weeks, are resolved by rules."""
+    texts = week_texts.select("week_text").where("week_text IS NOT NULL").distinct()
+    listed = synonyms.where("weeks = 1").select("week_text", "week_start")
+    found = texts.join(listed, "week_text").withColumn("listed", F.lit(True))
+    rest = resolve_weeks(texts.join(listed, "week_text", "left_anti"), "week_text", dominant)
+    return found.unionByName(rest.select("week_text", "week_start", F.lit(False).alias("listed")))
+
+
+def sales_bridge(facts: DataFrame, sales: str = "Product_GMS", units: str = "Net_Ordered_Units") -> DataFrame:
+    """Each vendor's weekly sales change against the same week a year (364 days) before, by its causes.
+
+    An ASIN without sales in the earlier week is new, one without sales now is lost. Where
+    units are known for both weeks, their change at the earlier price is volume, and the rest
+    is price. What remains is other. Both weeks of an ASIN meet in one aggregation, so a
+    large vendor is spread by its ASINs."""
+    value = lambda m: F.max(F.when(F.col("metric") == m, F.col("value")))
+    week = facts.where(F.col("asin").isNotNull() & F.col("value").isNotNull() & F.col("metric").isin(sales, units)).groupBy(
+        "vendor_code", "asin", "week_start").agg(value(sales).alias("g"), value(units).alias("u"))
+    both = F.explode(F.array(F.struct(F.col("week_start").alias("week"), F.struct("g", "u").alias("now"), F.lit(None).cast(
+        "struct<g:double,u:double>").alias("then")), F.struct(F.date_add("week_start", 364).alias("week"), F.lit(None).cast(
+            "struct<g:double,u:double>").alias("now"), F.struct("g", "u").alias("then"))))
+    pair = week.select("vendor_code", "asin", both.alias("w")).groupBy("vendor_code", "asin", F.col("w.week").alias("week_start")).agg(
+        *[F.max(f"w.{at}.{c}").alias(f"{c}{k}") for k, at in enumerate(("then", "now")) for c in ("g", "u")])
+    g0, g1, u0, u1 = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("g0", "g1", "u0", "u1"))
+    change = g1 - g0
+    volume = (u1 - u0) * safe_div(g0, u0)
+    cause = F.when(g0 == 0, "new").when(g1 == 0, "lost").when((u0 > 0) & (u1 > 0), "both").otherwise("other")
+    parts = pair.select("vendor_code", "week_start", "g0", "g1", change.alias("change"), volume.alias("volume"), cause.alias("cause"))
+    total = lambda amount, *causes: F.sum(F.when(F.col("cause").isin(*causes), amount).otherwise(0.0)) if causes else F.sum(F.coalesce(amount, F.lit(0.0)))
+    amounts = {
+        "gms": total(F.col("g1")), "gms_before": total(F.col("g0")), "change": total(F.col("change")),
+        "new_part": total(F.col("change"), "new"), "lost_part": total(F.col("change"), "lost"), "volume_part": total(F.col("volume"), "both"),
+        "price_part": total(F.col("change") - F.col("volume"), "both"), "other_part": total(F.col("change"), "other")}
+    out = parts.groupBy("vendor_code", "week_start").agg(F.count("g0").alias("n0"), F.count("g1").alias("n1"), *[a.alias(c) for c, a in amounts.items()])
+    return out.where("n0 > 0 AND n1 > 0").select("vendor_code", "week_start", *[round_half_even(F.col(c), 4).alias(c) for c in amounts])
+
+
 def total_reconciliation(facts: DataFrame, metrics: Sequence[str] = ADDITIVE_METRICS) -> DataFrame:
     """Reported vendor totals (facts without an ASIN) against the sum of the vendor's ASINs."""
     asin = F.col("asin")

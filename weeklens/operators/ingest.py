@@ -430,8 +430,9 @@ def clean_facts(files: DataFrame, rows: DataFrame, cells: DataFrame, vendor_mast
 
 
 def fact_candidates(rows: DataFrame, cells: DataFrame, vendor_master: DataFrame,
-                    registry: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All resolved candidates (long and wide), repeats included.
+                    registry: DataFrame, aliases: DataFrame, dominant: DataFrame | None = None) -> DataFrame:
+    """All resolved candidates (long and wide), repeats included. ``dominant`` dates
+    yearless week texts; by default it is taken from ``rows``.
 
     Wide candidates take their metric and week text from their column header, so
     the distinct-text lookups are built from the long rows' texts and the parsed
@@ -439,7 +440,8 @@ def fact_candidates(rows: DataFrame, cells: DataFrame, vendor_master: DataFrame,
     the unpivot then runs once, for the candidates themselves."""
     headers = parse_headers(cells)
     cands = long_candidates(rows).unionByName(wide_candidates(cells, headers))
-    dominant = dominant_year(rows.select(F.col("week").alias("week_text")))
+    if dominant is None:
+        dominant = dominant_year(rows.select(F.col("week").alias("week_text")))
     metric_cols = headers.filter("is_metric_column")
     metric_texts = rows.select(F.col("metric").alias("metric_text")).unionByName(metric_cols.select("metric_text"))
     week_texts = rows.select(F.col("week").alias("week_text")).unionByName(

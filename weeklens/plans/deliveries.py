@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weeklens.operators import deliveries, ingest
+from weeklens.operators import deliveries, headers, ingest
 from weeklens.plans.ingestion import facts_of
+from weeklens.session import new_run_folder
 from weeklens.sources.sinks import write_table
 from weeklens.sources.tables import Exports
 
@@ -43,3 +44,20 @@ def week_synonym_audit(spark: SparkSession, folder: str, out_dir: str | None = N
 def total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Reported vendor totals against the sum of ASINs, to find gaps and double counting."""
     return deliveries.total_reconciliation(facts_of(spark, folder))
+
+
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimiter and column names of every export file, from its raw header line."""
+    return headers.file_headers(Exports(spark, folder).files)
+
+
+def week_synonyms(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The dictionary of week spellings, written to ``out_dir`` or a new folder."""
+    path = out_dir or new_run_folder(spark, "week-synonyms")
+    write_table(deliveries.week_synonyms(weekly_calendar(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def sales_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed each vendor's weekly sales since last year: new and lost products, volume or price."""
+    return deliveries.sales_bridge(facts_of(spark, folder))

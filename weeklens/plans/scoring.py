@@ -304,8 +304,7 @@ def publish_vendor_partitions(spark: SparkSession, scores: DataFrame, out_dir: s
     """One folder per vendor and run, and the run's part of the history (run, vendor, rows).
     A rerun of a run id replaces both, folders of vendors that are gone included."""
     by_vendor = f"{out_dir}/by_vendor/run_id={run_id}"
-    write_partitioned(scores, by_vendor, "vendor_code", sort_cols=("entity_id", "week_order"),
-                      spread_cols=("entity_id",), keep_others=False)
+    write_partitioned(scores, by_vendor, "vendor_code", sort_cols=("entity_id", "week_order"), keep_others=False)
     counts = spark.read.schema(scores.schema).parquet(by_vendor).groupBy("vendor_code").agg(F.count(F.lit(1)).alias("rows"))
     write_table(counts, f"{out_dir}/run_history/run_id={run_id}")
     history = spark.read.schema(f"vendor_code {scores.schema['vendor_code'].dataType.simpleString()}, rows long")
@@ -360,8 +359,6 @@ def run_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return stats.run_statistics(facts_of(spark, folder))
 
 
-def calendar_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.calendar_grains(facts_of(spark, folder))
 
 # ------------------------------------------------------------------ registry
 

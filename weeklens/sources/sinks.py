@@ -20,32 +20,26 @@ def write_partitioned(
     path: str,
     partition_col: str,
     sort_cols: tuple[str, ...] = (),
-    files_per_partition: int = 4,
-    spread_cols: tuple[str, ...] = (),
+    rows_per_file: int = 5_000_000,
     mode: str = "overwrite",
     keep_others: bool = True,
 ) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_col``.
-
-    Rows of one partition value are spread over ``files_per_partition`` tasks by a
-    hash of ``spread_cols`` so that no single task writes a whole (possibly huge)
-    partition; each file is sorted by ``sort_cols``. Existing partitions that are not
-    rewritten are kept, unless ``keep_others`` is false."""
-    spread = list(spread_cols) or list(sort_cols)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
-    out = df.repartition(F.col(partition_col), bucket)
-    if sort_cols:
-        # the writer sorts by the partition column unless the rows already are in that order
-        out = out.sortWithinPartitions(partition_col, *[c for c in sort_cols if c != partition_col])
-    (out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(partition_col).parquet(path))
-
-
-def write_facts(df: DataFrame, path: str, partition_col: str = "week_label",
-                files_per_partition: int = 4) -> None:
-    """Write the fact table partitioned by week, rows sorted by key within files."""
-    write_partitioned(df, path, partition_col, FACT_SORT, files_per_partition,
-                      spread_cols=("vendor_code", "asin"))
+    """Write ``df`` as Parquet partitioned by ``partition_col``, sorted by ``sort_cols``.
+
+    Rows are dealt out by ranges of both, so the files of one partition value do not
+    overlap and a reader of a few keys skips the others. A large partition value takes as
+    many tasks and files as its rows need; small ones share a task. Existing partitions
+    that are not rewritten are kept, unless ``keep_others`` is false."""
+    order = [partition_col, *[c for c in sort_cols if c != partition_col]]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("maxRecordsPerFile", rows_per_file).partitionBy(partition_col).parquet(path))
+
+
+def write_facts(df: DataFrame, path: str, partition_col: str = "week_label", rows_per_file: int = 5_000_000,
+                mode: str = "overwrite") -> None:
+    """Write the fact table partitioned by week, in the order of its keys."""
+    write_partitioned(df, path, partition_col, FACT_SORT, rows_per_file, mode)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
