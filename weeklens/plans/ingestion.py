@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklens.operators import ingest
-from weeklens.sources.sinks import append_rows, write_facts, write_table
+from weeklens.sources.sinks import append_run, write_facts, write_table
 from weeklens.sources.tables import Exports
 
 
@@ -230,19 +230,29 @@ def ingested_facts(spark: SparkSession, folder: str) -> DataFrame:
         *ingest.FACT_COLUMNS, "item_name_clean", "brand", "category", "sub_category")
 
 
-def ingest_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def queue_new_metrics(spark: SparkSession, folder: str, queue: str, run_id: str) -> DataFrame:
+    """Put metrics that the registry lacks into the review queue; returns this run's entries.
+
+    A repeated run replaces its own entries and leaves those of other runs."""
+    metrics = new_metrics(spark, folder)
+    path = append_run(metrics.withColumn("queued_at", F.current_timestamp()), queue, run_id)
+    return spark.read.parquet(path).select(*metrics.columns)
+
+
+def ingest_exports(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str = "run") -> DataFrame:
     """Whole weekly ingestion. Without ``out_dir`` returns the enriched fact table;
     with it, also writes the fact table (partitioned by week, reruns replace only the
-    weeks they rewrite), the invalid-ASIN report, unresolved-week issues, the
-    pending-metrics queue and the summaries, and returns the table read back."""
+    weeks they rewrite), the invalid-ASIN report, conflicting vendor assignments,
+    unresolved-week issues, the pending-metrics queue and the summaries, and returns the
+    table read back. A rerun of ``run_id`` leaves every output once."""
     facts = ingested_facts(spark, folder)
     if out_dir is None:
         return facts
-    write_ingestion_outputs(spark, folder, facts, out_dir)
-    return spark.read.parquet(f"{out_dir}/facts").select(*facts.columns)
+    write_ingestion_outputs(spark, folder, facts, out_dir, run_id)
+    return spark.read.schema(facts.schema).parquet(f"{out_dir}/facts").select(*facts.columns)
 
 
-def write_ingestion_outputs(spark: SparkSession, folder: str, facts: DataFrame, out_dir: str) -> None:
+def write_ingestion_outputs(spark: SparkSession, folder: str, facts: DataFrame, out_dir: str, run_id: str) -> None:
     x = Exports(spark, folder)
     write_facts(facts, f"{out_dir}/facts")
     stored = spark.read.parquet(f"{out_dir}/facts")
@@ -250,6 +260,6 @@ def write_ingestion_outputs(spark: SparkSession, folder: str, facts: DataFrame,
     write_table(asins.filter(~F.col("is_valid_asin")), f"{out_dir}/invalid_asins")
     weeks = ingest.resolve_weeks(x.rows.select(F.col("week").alias("week_text")), "week_text")
     write_table(weeks.filter(F.col("week_start").isNull()).select("week_text"), f"{out_dir}/week_issues")
-    append_rows(ingest.new_metrics(x.rows, x.cells, x.registry, x.aliases)
-                .withColumn("queued_at", F.current_timestamp()), f"{out_dir}/pending_metrics")
+    write_table(vendor_master_dim(spark, folder).filter("conflict"), f"{out_dir}/vendor_conflicts")
+    queue_new_metrics(spark, folder, f"{out_dir}/pending_metrics", run_id)
     write_table(ingest.ingestion_summaries(stored), f"{out_dir}/summaries")

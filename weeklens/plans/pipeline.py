@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weeklens.operators import forecast, insights, scorecard, weekly
+from weeklens.operators import forecast, insights, robust, scorecard, weekly
 from weeklens.operators.levels import by_level
 from weeklens.plans import ingestion
-from weeklens.plans.scoring import RobustRun, check_integrity, publish_robust, robust_scores, write_scorecards
+from weeklens.plans.scoring import RobustRun, check_integrity, publish_robust, robust_scores, weekly_scorecards, write_scorecards
 from weeklens.session import output_root, path_exists
 from weeklens.sources.sinks import schema_fingerprint, write_table
 from weeklens.sources.tables import Exports
@@ -42,12 +42,11 @@ def _run_phase(spark: SparkSession, folder: str, phase: str, base: str, run_id:
     out = f"{base}/{phase}"
     x = Exports(spark, folder)
     if phase == "ingest":
-        ingestion.ingest_exports(spark, folder, out)
+        ingestion.ingest_exports(spark, folder, out, run_id)
         return [f"{out}/facts"]
     facts = spark.read.parquet(f"{base}/ingest/facts").select(*ingest.FACT_COLUMNS)
     if phase == "score":
-        card = weekly.weekly_dimension_scorecard(facts, x.registry)
-        write_table(card, f"{out}/weekly_scorecard")
+        write_table(weekly_scorecards(facts, x.registry, out), f"{out}/weekly_scorecard")
         write_scorecards(scorecard.minmax_scorecard(facts), out)
         run = RobustRun(facts)
         check_integrity(run)
@@ -88,8 +87,10 @@ def _run_phase(spark: SparkSession, folder: str, phase: str, base: str, run_id:
 def run_all_phases(spark: SparkSession, folder: str, run_id: str = "run",
                    phases: Sequence[str] = PHASES, out_root: str | None = None) -> DataFrame:
     """Run the selected phases in order; return one row per phase with its position
-    and the row count of its listed outputs."""
+    and the row count of its listed outputs. Phases and scoring settings are checked before
+    anything runs."""
     selected = _validate(phases)
+    robust.DEFAULT.validate()
     base = f"{(out_root or output_root(spark)).rstrip('/')}/runs/{run_id}"
     rows = []
     for pos, phase in enumerate(selected, start=1):

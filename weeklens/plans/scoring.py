@@ -107,20 +107,25 @@ def score_audit(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.score_audit(weekly_dimension_scorecard(spark, folder))
 
 
-def write_weekly_scorecards(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write both weekly scorecards, the excluded-series audit and zero summary."""
-    facts = facts_of(spark, folder)
-    cells = weekly.weekly_pivot(facts)
-    zero = weekly.zero_behavior(cells)
-    card = weekly.weekly_dimension_scorecard(facts, _registry(spark, folder))
-    write_table(card.filter(F.col("level") == "vendor"), f"{out_dir}/vendor_weekly_scorecard")
-    write_table(card.filter(F.col("level") == "asin"), f"{out_dir}/asin_weekly_scorecard")
+def weekly_scorecards(facts: DataFrame, registry: DataFrame, out_dir: str) -> DataFrame:
+    """Write the weekly scorecards of vendors and ASINs, the series left out of them and how
+    zeros were treated; returns both scorecards as written."""
+    spark = facts.sparkSession
+    card = weekly.weekly_dimension_scorecard(facts, registry)
+    zero = weekly.zero_behavior(weekly.weekly_pivot(facts))
+    paths = [f"{out_dir}/{level}_weekly_scorecard" for level in ("vendor", "asin")]
+    for level, path in zip(("vendor", "asin"), paths, strict=True):
+        write_table(card.filter(F.col("level") == level), path)
     write_table(zero.filter("excluded"), f"{out_dir}/excluded_series")
     write_table(zero.groupBy("level", "metric").agg(
         F.count(F.lit(1)).alias("series"), F.count_if("excluded").alias("excluded"),
         F.sum("zeros").alias("zero_cells"), F.sum("nonzeros").alias("nonzero_cells")), f"{out_dir}/zero_summary")
-    return spark.read.parquet(f"{out_dir}/vendor_weekly_scorecard").unionByName(
-        spark.read.parquet(f"{out_dir}/asin_weekly_scorecard"))
+    return spark.read.schema(card.schema).parquet(*paths)
+
+
+def write_weekly_scorecards(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The weekly scorecards of a folder with all their outputs."""
+    return weekly_scorecards(facts_of(spark, folder), _registry(spark, folder), out_dir)
 
 
 def l4w_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +261,15 @@ def contribution_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).matrix()
 
 
+def write_contributions(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the contribution matrix, and a copy with columns for each metric."""
+    run = _run(spark, folder)
+    write_table(run.matrix(), f"{out_dir}/scores_long")
+    matrix = spark.read.parquet(f"{out_dir}/scores_long")
+    write_table(robust.contribution_wide(matrix, run.cfg), f"{out_dir}/scores_wide")
+    return matrix
+
+
 def robust_scores(run: RobustRun) -> DataFrame:
     """Published robust scores per entity and week with reliability and vendor rank."""
     pen = run.penalties()

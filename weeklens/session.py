@@ -44,15 +44,6 @@ def new_run_folder(spark: SparkSession, prefix: str) -> str:
     return f"{output_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -61,12 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def ensure_parent(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp) or ".", exist_ok=True)
-
-
 def path_is_dir(spark: SparkSession, path: str) -> bool:
     """Whether a path is a directory, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

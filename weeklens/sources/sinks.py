@@ -51,9 +51,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
         w.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to an append-only review queue; earlier entries are kept."""
-    df.write.mode("append").parquet(path)
+def append_run(df: DataFrame, path: str, run_id: str) -> str:
+    """Add one run's rows to a table that keeps those of all runs; a repeated run replaces its own.
+
+    Returns the folder of the run."""
+    out = f"{path}/run_id={run_id}"
+    df.write.mode("overwrite").parquet(out)
+    return out
 
 
 def schema_fingerprint(df: DataFrame) -> str:
