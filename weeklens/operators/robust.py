@@ -3,21 +3,21 @@ dynamic weights, rolling standardisation, coverage, penalties, reliability,
 scoreboard, integrity gate and contribution matrix.
 
 Series windows are partitioned by (entity, metric), which bounds a partition by the
-number of weeks. The rolling pool of a target week spans all entities, so rows are
-exploded into the N target weeks they belong to and statistics are grouped by
-(metric, target week) rather than computed with a correlated scan per week.
+number of weeks. The rolling pool of a target week spans all entities, so distinct
+values are counted, copied to the N target weeks they belong to and ranked there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from weeklens.functions.values import clip_nonnull, inverse_normal_cdf, safe_div
-from weeklens.operators.stats import group_quantiles
+from weeklens.operators.stats import percentile_score, value_ranks
 
 SERIES = ["entity_id", "metric"]
 
@@ -179,53 +179,73 @@ def dynamic_weights(quality: DataFrame, cfg: RobustConfig = DEFAULT) -> DataFram
                           (base * mult).alias("weight"))
 
 
-def _transform(x: Column, kind: Column) -> Column:
-    p = F.least(F.greatest(x, F.lit(1e-5)), F.lit(1.0 - 1e-5))
-    return (F.when(kind == "log1p", F.log1p(F.greatest(x, F.lit(0.0))))
-            .when(kind == "logit", F.log(p / (1.0 - p)))
-            .otherwise(x))
+#: Where each transform stops telling values apart.
+_LIMITS = {"log1p": (0.0, float("inf")), "logit": (1e-5, 1.0 - 1e-5)}
+
+
+def _transform(x: Column, kind: str) -> Column:
+    if kind == "log1p":
+        return F.log1p(F.greatest(x, F.lit(0.0)))
+    if kind == "logit":
+        p = F.least(F.greatest(x, F.lit(_LIMITS[kind][0])), F.lit(_LIMITS[kind][1]))
+        return F.log(p / (1.0 - p))
+    return x
+
+
+def _at(prob: float, change=lambda x: x) -> Column:
+    """The quantile ``prob`` of a pool after ``change``, which keeps the order of values.
+
+    Interpolates between the changed values at the two nearest ranks."""
+    place = F.lit(prob) * (F.col("total") - 1)
+    value = lambda rank: F.max(F.when((F.col("less") <= rank) & (rank < F.col("less") + F.col("n")), F.col("value")))
+    low, high = change(value(F.floor(place))), change(value(F.ceil(place)))
+    return low + (high - low) * F.max(place - F.floor(place))
 
 
 def rolling_standardize(inp: DataFrame, cfg: RobustConfig = DEFAULT) -> DataFrame:
     """Standardise each value against all entities of its metric in the trailing
     ``rolling_weeks`` weeks: clip at the pool's quantiles, transform, negate where lower is
-    better, then robust z or inverse-normal percentile."""
-    n = cfg.rolling_weeks
-    max_week = inp.agg(F.max("week_order").alias("mw"))
-    pool = inp.crossJoin(F.broadcast(max_week)).select(
-        *SERIES, "week_order", "value", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"),
-        F.col("mw"))
-    pool = pool.withColumn("tw", F.col("week_order") + F.col("k")).filter(F.col("tw") <= F.col("mw"))
-    ends = sorted({bound for m in cfg.metrics for bound in m.clip})
-    bounds = group_quantiles(pool, ["metric", "tw"], "value", ends)
-    lo = F.lit(None).cast("double")
-    hi = F.lit(None).cast("double")
+    better, then robust z or inverse-normal percentile.
+
+    Clipping and transforms keep the order of values. Each distinct value of a pool is
+    therefore counted and ranked once, as it is; bounds, medians and ranks of transformed
+    values all follow from that, without sorting them again."""
+    weeks = inp.agg(F.max("week_order")).first()[0] or 0
+    counts = inp.where(F.col("value").isNotNull()).groupBy("metric", "week_order", "value").agg(F.count(F.lit(1)).alias("c"))
+    pool = counts.withColumn("week_order", F.explode(F.sequence(
+        F.col("week_order"), F.least(F.col("week_order") + cfg.rolling_weeks - 1, F.lit(weeks)))))
+    ranks = value_ranks(pool, ["metric", "week_order"], "value", "c").checkpoint()
+    out = []
     for m in cfg.metrics:
-        lo = F.when(F.col("metric") == m.metric, F.col("q")[ends.index(m.clip[0])]).otherwise(lo)
-        hi = F.when(F.col("metric") == m.metric, F.col("q")[ends.index(m.clip[1])]).otherwise(hi)
-    kind = _setting_map(cfg, "transform")[F.col("metric")]
-    method = _setting_map(cfg, "method")[F.col("metric")]
-    lower = _setting_map(cfg, "lower_is_better")[F.col("metric")]
-    p = pool.join(bounds, ["metric", "tw"], "left")
-    t = _transform(clip_nonnull(F.col("value"), lo, hi), kind)
-    p = p.withColumn("t", F.when(lower, -t).otherwise(t))
-    # robust z statistics of the transformed pool
-    stats = p.groupBy("metric", "tw").agg(F.count("t").alias("cnt")).join(
-        group_quantiles(p, ["metric", "tw"], "t", (0.25, 0.5, 0.75), "qt"), ["metric", "tw"], "left")
-    # average rank of each transformed value within its pool
-    grp = Window.partitionBy("metric", "tw").orderBy("t")
-    ties = Window.partitionBy("metric", "tw", "t")
-    p = p.withColumn("rk", F.when(F.col("t").isNotNull(), F.rank().over(grp))).withColumn(
-        "eq", F.count("t").over(ties))
-    target = p.filter(F.col("k") == 0).join(stats, ["metric", "tw"], "left")
-    iqr = F.greatest(F.col("qt")[2] - F.col("qt")[0], F.lit(cfg.iqr_floor))
-    z = (F.col("t") - F.col("qt")[1]) / iqr
-    avg_rank = F.col("rk") + (F.col("eq") - 1) / 2.0
-    pct = F.least(F.greatest(avg_rank / F.col("cnt"), F.lit(0.001)), F.lit(0.999))
-    pz = inverse_normal_cdf(pct)
-    std = F.when(method == "percentile", pz).otherwise(z)
-    std = F.when(F.col("t").isNull(), F.lit(None)).otherwise(std)
-    return target.select(*SERIES, "week_order", F.col("value").alias("raw_value"), std.alias("std_value"))
+        own, rows = ranks.where(F.col("metric") == m.metric), inp.where(F.col("metric") == m.metric)
+        sign = -1.0 if m.lower_is_better else 1.0
+        # one row a week: the calendar bounds what is broadcast
+        bounds = own.groupBy("week_order").agg(*[_at(p).alias(c) for p, c in zip(m.clip, ("lo", "hi"), strict=True)])
+        clipped = clip_nonnull(F.col("value"), F.col("lo"), F.col("hi"))
+        if m.method == "percentile":
+            least, most = _LIMITS.get(m.transform, (float("-inf"), float("inf")))
+            low, high = F.greatest("lo", F.lit(least)), F.least("hi", F.lit(most))
+            below, above = F.max(F.when(F.col("value") <= low, F.col("less") + F.col("n"))), F.min(F.when(F.col("value") >= high, F.col("less")))
+            ends = own.join(F.broadcast(bounds), "week_order").groupBy("week_order").agg(
+                F.max("total").alias("total"), F.max(low).alias("low"), F.max(high).alias("high"), below.alias("below"), above.alias("above"))
+            total = F.col("total")
+            average = (F.when(F.col("low") >= F.col("high"), (total + 1) / 2.0)
+                       .when(F.col("value") <= F.col("low"), (F.col("below") + 1) / 2.0)
+                       .when(F.col("value") >= F.col("high"), (F.col("above") + total + 1) / 2.0)
+                       .otherwise(F.col("less") + (F.col("n") + 1) / 2.0))
+            if m.lower_is_better:
+                average = total + 1 - average
+            scored = rows.join(own.select("week_order", "value", "less", "n"), ["week_order", "value"], "left").join(
+                F.broadcast(ends), "week_order", "left").withColumn("p", percentile_score(average, total))
+            score = F.when(F.col("value").isNotNull(), inverse_normal_cdf(F.col("p")))
+        else:
+            change = lambda v, kind=m.transform: _transform(clip_nonnull(v, F.max("lo"), F.max("hi")), kind)
+            spread = own.join(F.broadcast(bounds), "week_order").groupBy("week_order").agg(
+                F.max("lo").alias("lo"), F.max("hi").alias("hi"), *[_at(p, change).alias(c) for p, c in ((0.25, "q1"), (0.5, "q2"), (0.75, "q3"))])
+            scored = rows.join(F.broadcast(spread), "week_order", "left")
+            score = sign * (_transform(clipped, m.transform) - F.col("q2")) / F.greatest(F.col("q3") - F.col("q1"), F.lit(cfg.iqr_floor))
+        out.append(scored.select(*SERIES, "week_order", F.col("value").alias("raw_value"), score.alias("std_value")))
+    return reduce(DataFrame.unionByName, out)
 
 
 def rolling_coverage(std: DataFrame, weeks: int = 8) -> DataFrame:

@@ -115,16 +115,38 @@ def robust_z(inp: DataFrame, by: Sequence[str] = ("metric", "week_order"), iqr_f
     return j.select("entity_id", "metric", "week_order", z.alias("z"))
 
 
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str, count: str | None = None) -> DataFrame:
+    """Each distinct non-null ``value`` of each group with how many rows hold it (``n``), how many
+    hold a smaller one (``less``) and how many the group has (``total``).
+
+    ``count`` is a column that says how many rows each row of ``df`` stands for. Values are
+    range-partitioned by (group, value), so a large group spans many partitions; the sums of
+    each partition's part of a group tell where the next part begins."""
+    keys = list(keys)
+    checkpoint_dir(df.sparkSession)
+    n = F.count(F.lit(1)) if count is None else F.sum(count)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(n.alias("n"))
+    ranged = counts.repartitionByRange(*keys, value).withColumn("__p", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy(*keys, "__p").agg(F.sum("n").alias("__n"))
+    group = Window.partitionBy(*keys)
+    begins = parts.select(*keys, "__p", (F.sum("__n").over(group.orderBy("__p")) - F.col("__n")).alias("__before"),
+                          F.sum("__n").over(group).alias("total"))
+    so_far = F.sum("n").over(Window.partitionBy(*keys, "__p").orderBy(value)) - F.col("n")
+    return ranged.withColumn("less", so_far).join(begins, [*keys, "__p"]).select(
+        *keys, value, "n", (F.col("less") + F.col("__before")).alias("less"), "total")
+
+
+def percentile_score(average_rank: Column, total: Column) -> Column:
+    """The share of ``total`` that ``average_rank`` stands for, kept off 0 and 1."""
+    return F.least(F.greatest(average_rank / total, F.lit(0.001)), F.lit(0.999))
+
+
 def percentile_standardize(inp: DataFrame, by: Sequence[str] = ("metric", "week_order")) -> DataFrame:
     """Average rank / count clipped to [0.001, 0.999], through the inverse normal CDF."""
     by = list(by)
-    grp = Window.partitionBy(*by).orderBy("value")
-    ties = Window.partitionBy(*by, "value")
-    n = inp.groupBy(*by).agg(F.count("value").alias("n"))
-    r = inp.withColumn("rk", F.when(F.col("value").isNotNull(), F.rank().over(grp))).withColumn(
-        "eq", F.count("value").over(ties)).join(n, by, "left")
-    p = F.least(F.greatest((F.col("rk") + (F.col("eq") - 1) / 2.0) / F.col("n"), F.lit(0.001)), F.lit(0.999))
-    return r.select("entity_id", "metric", "week_order", p.alias("p"), inverse_normal_cdf(p).alias("z"))
+    r = inp.join(value_ranks(inp, by, "value"), [*by, "value"], "left")
+    p = F.when(F.col("value").isNotNull(), percentile_score(F.col("less") + (F.col("n") + 1) / 2.0, F.col("total")))
+    return r.withColumn("p", p).select("entity_id", "metric", "week_order", "p", inverse_normal_cdf(F.col("p")).alias("z"))
 
 
 def impute_values(facts: DataFrame, policies: dict | None = None, default: str = "zero") -> DataFrame:
@@ -133,8 +155,12 @@ def impute_values(facts: DataFrame, policies: dict | None = None, default: str =
     if policies is None:
         policies = {"Product_GMS": "median", "Fill_Rate_Sourceable": "median", "ASP": "median", "SoROOS": "drop"}
     f = facts.filter(F.col("asin").isNotNull()).select(*KEY, "value")
-    wk = f.groupBy("metric", "week_start").agg(F.median("value").alias("m_week"))
-    allm = f.groupBy("metric").agg(F.median("value").alias("m_all"))
+    by_median = F.col("metric").isin([m for m, p in policies.items() if p == "median"])
+    if default == "median":
+        by_median = ~F.col("metric").isin([m for m, p in policies.items() if p != "median"])
+    known = f.where(by_median)
+    wk = group_quantiles(known, ["metric", "week_start"], "value", (0.5,)).select("metric", "week_start", F.col("q")[0].alias("m_week"))
+    allm = group_quantiles(known, ["metric"], "value", (0.5,)).select("metric", F.col("q")[0].alias("m_all"))
     j = f.join(wk, ["metric", "week_start"], "left").join(allm, "metric", "left")
     pol = F.lit(default)
     for m, p in policies.items():
