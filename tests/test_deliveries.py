@@ -154,3 +154,28 @@ def test_sales_change_by_cause(spark):
     [row] = deliveries.sales_bridge(spark.createDataFrame(rows, FACTS)).collect()
     # volume: one more unit at 2.0; price: the rest of the 8.0
     assert tuple(row) == ("V", now, 29.0, 20.0, 9.0, 7.0, -7.0, 2.0, 6.0, 1.0)
+
+
+def test_replayed_forecasts_equal_new_fits_at_every_point(spark):
+    rng = np.random.default_rng(2)
+    weeks = [week(n) for n in range(70) if n not in (5, 6, 30)]
+    rows = [("asin", "V", "A", "GV", w, 1e6 + 50 * k + float(rng.normal(0, 30))) for k, w in enumerate(weeks)]
+    rows += [("vendor", "V", None, "GV", week(0), 3.0), ("vendor", "V", None, "GV", week(4), 4.0), ("vendor", "V", None, "GV", week(8), 6.0)]
+    series = spark.createDataFrame(rows, "level string, vendor_code string, asin string, metric string, week_start date, value double")
+    found = {(r["level"], r["horizon"]): r for r in forecast.forecast_backtest(series).collect()}
+    assert set(found) == {("asin", 4), ("asin", 6), ("asin", 12), ("vendor", 4)}
+    # one forecast of the short series counts: from 4.0, a week's change of 1.0 for each of four weeks, against 6.0
+    short = found["vendor", 4]
+    assert (short["pairs"], short["fallback_mae"], short["smoothing_mae"], short["asin"]) == (1, 2.0, 1.3, None)
+    points = series.where("level = 'asin'").toPandas()
+    actual = dict(zip(points["week_start"], points["value"], strict=True))
+    errors = {}
+    for n in range(2, len(points) + 1):
+        for r in forecast._fit_seasonal(points.iloc[:n], (4, 6, 12), 3, 1.0).itertuples():
+            if r.forecast_week in actual:
+                errors.setdefault(r.horizon, []).append(abs(r.forecast - actual[r.forecast_week]))
+    for horizon, own in errors.items():
+        row = found["asin", horizon]
+        assert row["pairs"] == len(own) and row["seasonal_mae"] == pytest.approx(np.mean(own), abs=2e-6)
+        maes = {m: row[f"{m}_mae"] for m in ("fallback", "smoothing", "seasonal")}
+        assert row["best_method"] == min(maes, key=maes.get)

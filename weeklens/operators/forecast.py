@@ -257,6 +257,63 @@ def seasonal_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] =
         lambda pdf: _fit_seasonal(pdf, hs, fourier, z), FIT_SCHEMA)
 
 
+BACKTEST_SCHEMA = ("level string, vendor_code string, asin string, metric string, horizon int, pairs bigint, fallback_mae double, "
+                   "smoothing_mae double, seasonal_mae double, best_method string")
+
+
+def _seasonal_replay(t: np.ndarray, y: np.ndarray, horizons: Sequence[int], fourier: int) -> np.ndarray:
+    """Forecasts of the seasonal model (point x horizon), fitted anew to the points up to each one.
+
+    The normal equations of a fit are sums over its points, so those of all fits are running
+    sums, and small systems of equations are solved for all of them at once."""
+    def design(tt: np.ndarray) -> np.ndarray:
+        angles = 2 * np.pi * tt[..., None] * np.arange(1, fourier + 1) / 52.1775
+        return np.concatenate([(tt[..., None] - t[0]) / 52.0, np.sin(angles), np.cos(angles)], axis=-1)
+
+    n = np.arange(1, len(t) + 1)
+    x, shifted = design(t), y - y[0]
+    centre, mean = np.cumsum(x, axis=0) / n[:, None], np.cumsum(shifted) / n
+    products = np.cumsum(x[:, :, None] * x[:, None, :], axis=0) - n[:, None, None] * centre[:, :, None] * centre[:, None, :]
+    target = np.cumsum(x * shifted[:, None], axis=0) - n[:, None] * centre * mean[:, None]
+    penalty = np.diag([TREND_PENALTY] + [SEASON_PENALTY] * (2 * fourier))
+    coef = np.linalg.solve(products + penalty, target[:, :, None])[:, :, 0]
+    ahead = design(t[:, None] + np.array(horizons, float))
+    return y[0] + mean[:, None] + np.einsum("nhk,nk->nh", ahead - centre[:, None, :], coef)
+
+
+def _replay(pdf: pd.DataFrame, horizons: Sequence[int], alpha: float, fourier: int) -> pd.DataFrame:
+    """The errors of all methods over every past forecast of one series."""
+    pdf = pdf.sort_values("week_start")
+    t = (pd.to_datetime(pdf["week_start"]) - pd.Timestamp("1970-01-01")).dt.days.to_numpy() // 7
+    y, n, h = pdf["value"].to_numpy(float), np.arange(len(pdf)), np.array(horizons)
+    level = np.array(y)
+    for i in n[1:]:
+        level[i] = alpha * y[i] + (1 - alpha) * level[i - 1]
+    back = np.maximum(np.minimum(n, 4), 1)
+    made = {"fallback": y[:, None] + h * ((y - y[0]) / np.maximum(n, 1))[:, None],
+            "smoothing": level[:, None] + h * ((y - y[n - np.minimum(n, back)]) / back)[:, None],
+            "seasonal": _seasonal_replay(t.astype(float), y, horizons, fourier)}
+    week = t[:, None] + h
+    at = np.minimum(np.searchsorted(t, week), len(t) - 1)
+    known = (t[at] == week) & (n > 0)[:, None]
+    key, rows = [pdf.iloc[0][c] for c in SERIES_KEY], []
+    for j in np.flatnonzero(known.any(axis=0)):
+        pairs = known[:, j]
+        errors = {m: round(float(np.abs(f[pairs, j] - y[at[pairs, j]]).mean()), 6) for m, f in made.items()}
+        rows.append((*key, int(h[j]), int(pairs.sum()), *errors.values(), min(errors, key=errors.__getitem__)))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+
+
+def forecast_backtest(series: DataFrame, horizons: Sequence[int] = HORIZONS, alpha: float = 0.3, fourier: int = 3) -> DataFrame:
+    """Mean absolute error of the drift, smoothing and seasonal forecasts made from every past
+    point of a series, and the best method for each horizon.
+
+    Forecasts use only the points up to theirs, beginning with the second, and count where the
+    series has a value in the week they are for."""
+    hs = tuple(int(h) for h in horizons)
+    return _spread(series).groupBy(*SERIES_KEY).applyInPandas(lambda pdf: _replay(pdf, hs, alpha, fourier), BACKTEST_SCHEMA)
+
+
 def _sigmoid(a: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-a))
 

@@ -192,3 +192,8 @@ def period_exports(spark: SparkSession, folder: str, frequency: str = "week", ma
 def union_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of every method for every series and horizon in one table."""
     return forecast.union_forecasts(_series(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Which method would have forecast each series best, replayed from every past week."""
+    return forecast.forecast_backtest(_series(spark, folder))
