@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from base64 import b32encode
 from hashlib import sha1
 from html import unescape
@@ -9,6 +10,7 @@ from html import unescape
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from weeklens.llm import main_text, similar_vectors, url_rules, web_archive
 from weeklens.llm.page_blocks import text_blocks
@@ -163,3 +165,30 @@ def test_archived_pages_state_the_digest_and_size_of_the_payload(spark, tmp_path
                      for k, t in payloads.items()}
     spark.createDataFrame([], kind).write.parquet(str(tmp_path / "none" / "pages.parquet"))
     assert web_archive.archived_pages(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_articles_of_a_crawl_that_marks_none(spark, pages):
+    bare = F.regexp_replace(F.regexp_replace("html", "<article>", "<div class='story'>"), "</?(article|main)", "<div")
+    unmarked = pages.select("page_id", "url", bare.alias("html"))
+    labeller = main_text.learn_blocks(unmarked.where("page_id % 2 = 0"), sample=100)
+    unseen = unmarked.where("page_id % 2 = 1")
+    texts = {r["page_id"]: r["text"] for r in main_text.extract_main_text(unseen, labeller).collect()}
+    found = total = extra = 0
+    for r in pages.where("page_id % 2 = 1").collect():
+        article = re.search(r"<article>(.*?)</article>", r["html"] or "", re.S)
+        parts = re.split(r"</?(?:p|h1)\b[^>]*>", article[1]) if article else []
+        wanted = {t for p in parts if (t := " ".join(unescape(re.sub("<[^>]*>", " ", p)).split()))}
+        got = set(texts[r["page_id"]].split("\n")) - {""}
+        found, total, extra = found + len(wanted & got), total + len(wanted), extra + len(got - wanted)
+    assert found >= 0.9 * total > 0 and extra <= 0.1 * total
+
+
+def test_one_long_page_does_not_widen_the_others():
+    labeller, rng = main_text.BlockLabeller(), np.random.default_rng(0)
+    pages = [rng.standard_normal((n, main_text._INPUT)).astype(np.float32) for n in (3, 0, 100_000, 5, 3)]
+    tracemalloc.start()
+    labels = labeller.label(pages)
+    assert tracemalloc.get_traced_memory()[1] < 400e6
+    tracemalloc.stop()
+    assert [len(x) for x in labels] == [3, 0, 100_000, 5, 3]
+    assert all((labeller.label([p])[0] == x).all() for p, x in zip(pages, labels, strict=True) if len(p) < 10)

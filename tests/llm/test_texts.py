@@ -66,6 +66,8 @@ def test_language_of_odd_texts(spark, odd_docs):
     assert rows[4] == rows[5] == rows[6] == ("und", 0.0) and rows[1][0] == "en"
     kept = language.in_known_language(odd_docs, model)
     assert kept.columns == odd_docs.columns and {r["score"] for r in kept.collect()} == {0.5}
+    clashing = odd_docs.withColumnRenamed("score", "_Guess")
+    assert {r["_Guess"] for r in language.in_known_language(clashing, model).collect()} == {0.5}
     nothing = language.learn_languages(odd_docs.limit(0))
     assert {r["lang_pred"] for r in language.predict_language(odd_docs, nothing).collect()} == {"und"}
 
@@ -83,6 +85,8 @@ def test_similar_texts_equal_brute_force(odd_docs):
     found = similar_texts.similar_texts(odd_docs).collect()
     assert {(r["doc_id"], r["n_links"]) for r in found} == {(a, n) for a, ns in links.items() for n in ns}
     assert {r["doc_id"]: r["class_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, None: None, 7: 7, 8: 7, 9: 9, 10: 10, 11: 11}
+    clashing = similar_texts.one_of_each(odd_docs.withColumnRenamed("score", "_key")).collect()
+    assert len(clashing) == 10 and {r["_key"] for r in clashing} == {0.5}
     assert sorted(r["doc_id"] or 0 for r in similar_texts.one_of_each(odd_docs).collect()) == [0, 1, 3, 4, 5, 6, 7, 9, 10, 11]
 
 

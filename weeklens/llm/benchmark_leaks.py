@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weeklens.llm.columns import free_name
 from weeklens.llm.words import Words, hash_words, slices
 from weeklens.sources.tables import read_table
 
@@ -205,8 +206,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    leaked = find_leaks(docs, benchmark).select(F.col("key").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(leaked, "_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_key")
+    leaked = find_leaks(docs, benchmark).select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(leaked, key, "left_anti").select(*docs.columns)
 
 
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:

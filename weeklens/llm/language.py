@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weeklens.llm.columns import free_name
 from weeklens.llm.words import slices
 from weeklens.sources.tables import read_table
 
@@ -141,14 +142,16 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     A text that is null or has no letter, or any text if no language was learned, gives
     ``und`` and 0. Ties go to the language first by name. Columns of those names are replaced."""
     names = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*names, _guess(docs, model).alias("_guess")).select(*names, "_guess.lang_pred", "_guess.score")
+    guess = free_name(docs, "_guess")
+    return docs.select(*names, _guess(docs, model).alias(guess)).select(*names, f"{guess}.lang_pred", f"{guess}.score")
 
 
 def in_known_language(docs: DataFrame, model: LanguageFilter, least_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without those in no learned language: texts that are null, have no letter or
     score less than ``least_score``."""
-    return (docs.withColumn("_guess", _guess(docs, model))
-            .where((F.col("_guess.lang_pred") != UNKNOWN) & (F.col("_guess.score") >= least_score)).drop("_guess"))
+    guess = free_name(docs, "_guess")
+    return (docs.withColumn(guess, _guess(docs, model))
+            .where((F.col(f"{guess}.lang_pred") != UNKNOWN) & (F.col(f"{guess}.score") >= least_score)).drop(guess))
 
 
 def _held_out(docs: DataFrame) -> DataFrame:

@@ -39,6 +39,10 @@ _LEAVES = ("p", "p", "p", "h", "li", "blockquote", "div", "td", "pre")
 _PATH, _WORDS, _HIDDEN = 64, 16, 24
 _INPUT = _PATH + _WORDS + 3
 _CHUNK = 64
+#: Blocks read side by side, padding included, unless a single page has more.
+_CELLS = 1 << 15
+#: Words of a block that is taken for part of an article where no page marks its article.
+_LONG_BLOCK = 20
 
 
 def _name_vector(name: str) -> np.ndarray:
@@ -164,8 +168,11 @@ class BlockLabeller:
         """Which blocks of each page are main text. Pages of like length are read together."""
         out = [np.zeros(len(p), bool) for p in pages]
         order = sorted((k for k, p in enumerate(pages) if len(p)), key=lambda k: len(pages[k]))
-        for at in range(0, len(order), _CHUNK):
-            some = order[at:at + _CHUNK]
+        while order:
+            n = 1
+            while n < min(len(order), _CHUNK) and (n + 1) * len(pages[order[n]]) <= _CELLS:
+                n += 1
+            some, order = order[:n], order[n:]
             x, mask, _ = padded([(pages[k], np.zeros(len(pages[k]), bool)) for k in some])
             p = self.chances(x, mask)
             for i, k in enumerate(some):
@@ -186,9 +193,12 @@ def _in_article(block: Block) -> bool:
     return ("article" in block.path or "main" in block.path) and AROUND.isdisjoint(block.path)
 
 
-def _dressed_up(blocks: list[Block], rng: np.random.Generator) -> list[tuple[Block, bool]]:
-    """The article of a page in other markup, amid surroundings made of links and of its own sentences."""
-    main = [b for b in blocks if _in_article(b)]
+def _reads_like_an_article(block: Block) -> bool:
+    return len(block.text.split()) >= _LONG_BLOCK and 5 * block.linked < len(block.text) and AROUND.isdisjoint(block.path)
+
+
+def _dressed_up(blocks: list[Block], main: list[Block], rng: np.random.Generator) -> list[tuple[Block, bool]]:
+    """The ``main`` blocks of a page in other markup, amid surroundings made of links and of its own sentences."""
     outer = ("html", "body", *(["div"] * rng.integers(0, 3)), *(["wrapper"] if rng.random() < 0.3 else []))
     home = (*outer, *ARTICLES[rng.integers(len(ARTICLES))].split())
 
@@ -214,16 +224,22 @@ def _dressed_up(blocks: list[Block], rng: np.random.Generator) -> list[tuple[Blo
 
 def learn_blocks(pages: DataFrame, sample: int = SAMPLE_PAGES, variants: int = 4) -> BlockLabeller:
     """A labeller fitted on about ``sample`` pages, chosen by a hash of their html, as they
-    are and in ``variants`` other dresses. The rest of the pages is not read."""
+    are and in ``variants`` other dresses. The rest of the pages is not read.
+
+    If no sampled page marks its article, long blocks with few links are dressed up instead,
+    and the pages as they are teach nothing."""
     share = sample / max(pages.count(), 1)
     luck = F.pmod(F.xxhash64("html", F.lit("learn")), F.lit(1_000_003)) / 1_000_003
     chosen = pages.where("html is not null").where(luck < share).select("html").orderBy(F.xxhash64("html")).limit(2 * sample).toPandas()
     rng, names, examples = np.random.default_rng(17), {}, []
-    for html in chosen["html"]:
-        blocks = text_blocks(html)
-        if not any(map(_in_article, blocks)):
+    sampled = [text_blocks(html) for html in chosen["html"]]
+    marked = any(_in_article(b) for blocks in sampled for b in blocks)
+    for blocks in sampled:
+        main = [b for b in blocks if (_in_article if marked else _reads_like_an_article)(b)]
+        if not main:
             continue
-        for page in [[(b, _in_article(b)) for b in blocks], *(_dressed_up(blocks, rng) for _ in range(variants))]:
+        as_is = [[(b, _in_article(b)) for b in blocks]] if marked else []
+        for page in [*as_is, *(_dressed_up(blocks, main, rng) for _ in range(variants))]:
             x, y = block_vectors([b for b, _ in page], names), np.array([label for _, label in page])
             examples += [(x[k:k + _CHUNK], y[k:k + _CHUNK]) for k in range(0, len(y), _CHUNK)]
     return BlockLabeller().fit(examples)

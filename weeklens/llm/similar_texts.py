@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weeklens.llm.columns import free_name
 from weeklens.llm.graph import components, in_blocks, least_reachable, whole_groups
 from weeklens.llm.saved import saved
 from weeklens.llm.words import hash_words, mix, sequence_hashes, shingles, slices
@@ -215,9 +216,10 @@ def similar_texts(docs: DataFrame, width: int = WIDTH, similarity: float = SIMIL
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of similar texts, that with the smallest id.
     Texts without words stay, one row for each id."""
-    kept = similar_texts(docs).where("key = class_key").select(F.col("key").alias("_key")).distinct()
-    return (docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, "_key", "left_semi")
-            .dropDuplicates(["_key"]).select(*docs.columns))
+    key = free_name(docs, "_key")
+    kept = similar_texts(docs).where("key = class_key").select(F.col("key").alias(key)).distinct()
+    return (docs.withColumn(key, F.xxhash64("doc_id", "text")).join(kept, key, "left_semi")
+            .dropDuplicates([key]).select(*docs.columns))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
