@@ -174,6 +174,19 @@ def test_copies_are_found_however_many_passages(spark):
     assert found >= {(k % 200, k) for k in range(4000)}
 
 
+def test_rewordings_come_near_in_the_semantic_spaces(spark, monkeypatch):
+    rng = random.Random(32)
+    word = lambda: f"w{int(20_000 ** rng.random())}x"
+    passages = [[word() for _ in range(rng.randrange(15, 60))] for _ in range(4000)]
+    # a third of the words replaced, but for the answer at the end
+    reworded = [[w if i % 3 or i >= len(p) - 5 else word() for i, w in enumerate(p)] for p in passages]
+    docs = spark.createDataFrame([(k, f" {made_up(k, 40)} ".join(" ".join(p) for p in reworded[k::200])) for k in range(200)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(p)) for k, p in enumerate(passages)], "item_id long, text string")
+    monkeypatch.setattr(benchmark_leaks._Index, "_copies", lambda self, w: iter(()))  # only the semantic search
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert sum((k % 200, k) in found for k in range(4000)) >= 0.95 * 4000
+
+
 def test_short_passages_must_stand_whole(spark):
     docs = spark.createDataFrame([(1, f"{made_up(31, 50)} Who wrote Emma? {made_up(32, 50)}"), (2, "who then wrote the book emma"), (3, "emma wrote who"), (4, "who wrote")],
                                  "doc_id long, text string")
