@@ -24,7 +24,7 @@ FLOAT_TEXT = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|infinit
 
 def round_half_even(c: Column, places: int) -> Column:
     """Round to ``places`` decimals the way NumPy does: scale, round half to even, unscale.
-    Values too large to scale safely are returned unchanged."""
+    From 1e15 on a double is a multiple of 1/8, so three places or more change nothing there."""
     scale = float(10**places)
     return F.when(F.abs(c) < 1e15, F.rint(c * scale) / scale).otherwise(c)
 
