@@ -90,6 +90,19 @@ def test_similar_texts_equal_brute_force(odd_docs):
     assert sorted(r["doc_id"] or 0 for r in similar_texts.one_of_each(odd_docs).collect()) == [0, 1, 3, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_pairs_just_similar_enough_are_linked(spark):
+    rows = []
+    for k in range(400):
+        words = made_up(1000 + k, 200, 50_000).split()
+        at = 10 + k % 150
+        changed = 17 + k % 2  # 17 words in a row leave 175 of 217 five-word runs in common, 18 leave 174 of 218
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:at], *made_up(2000 + k, changed, 50_000).split(), *words[at + changed:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    links = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similar_texts.similar_texts(docs).collect()}
+    assert all(links[2 * k + 1] == (2 * k + 1, 0) for k in range(1, 400, 2))  # 0.798: not similar
+    assert sum(links[2 * k + 1] == (2 * k, 1) for k in range(0, 400, 2)) >= 0.95 * 200
+
+
 def without_repeats(rows, width):
     first = {}
     split = [(i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in rows]
