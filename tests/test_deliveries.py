@@ -195,3 +195,17 @@ def test_many_series_are_replayed_in_one_frame():
     order = ["vendor_code", "horizon"]
     pd.testing.assert_frame_equal(together.sort_values(order, ignore_index=True), alone.sort_values(order, ignore_index=True))
     assert len(together) == 4
+
+
+def test_many_series_are_fitted_in_one_frame_wherever_frames_are_cut(spark):
+    values = {name: [k * 10 + i * k for i in range(5 + k)] for k, name in enumerate("ABCDEF")}
+    found = forecast._fit_seasonal(points_of(values), (4,), 3, 1.0)
+    expected = {name: forecast._fit_seasonal(points_of({name: v}), (4,), 3, 1.0)["forecast"][0] for name, v in values.items()}
+    assert dict(zip(found["vendor_code"], found["forecast"], strict=True)) == pytest.approx(expected)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        points = spark.createDataFrame(points_of(values), "level string, vendor_code string, asin string, metric string, week_start date, value double")
+        assert {r["vendor_code"]: r["forecast"] for r in forecast.seasonal_forecast(points, horizons=(4,)).collect()} == pytest.approx(expected)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
