@@ -209,3 +209,11 @@ def test_many_series_are_fitted_in_one_frame_wherever_frames_are_cut(spark):
         assert {r["vendor_code"]: r["forecast"] for r in forecast.seasonal_forecast(points, horizons=(4,)).collect()} == pytest.approx(expected)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_networks_of_one_frame_do_not_influence_each_other():
+    values = {"A": [1, 4, 2, 5, 3, 6, 4, 7], "B": [900, 100, 800], "C": [5.5] * 20}
+    found = forecast._fit_sequence(points_of(values), (1, 4), 6, 4, 20)
+    for name, v in values.items():
+        own = forecast._fit_sequence(points_of({name: v}), (1, 4), 6, 4, 20)["forecast"].tolist()
+        assert found[found["vendor_code"] == name]["forecast"].tolist() == pytest.approx(own, rel=1e-4)
