@@ -217,3 +217,11 @@ def test_networks_of_one_frame_do_not_influence_each_other():
     for name, v in values.items():
         own = forecast._fit_sequence(points_of({name: v}), (1, 4), 6, 4, 20)["forecast"].tolist()
         assert found[found["vendor_code"] == name]["forecast"].tolist() == pytest.approx(own, rel=1e-4)
+
+
+def test_headers_are_parsed_once_each_not_once_a_cell(spark):
+    cells = spark.createDataFrame([("GV 2024-W05",), ("GV 2024-W05",), ("vendor",)], "header string")
+    metrics = ingest.parse_headers(cells).filter("is_metric_column")
+    assert [(r["metric_text"], r["week_raw"]) for r in metrics.collect()] == [("GV", "2024-W05")]
+    below_grouping = metrics._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[-1]
+    assert "regexp" not in below_grouping.partition("\n")[2]
