@@ -58,7 +58,7 @@ def series_arrays(series: DataFrame, cutoff=None) -> DataFrame:
     """Per series: points sorted by week (``xs`` values, ``n``, first/last week)."""
     s = _points(series, cutoff)
     g = s.groupBy(*SERIES_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("week_start", "value"))).alias("pts"),
+        F.sort_array(F.collect_list(F.struct("week_start", "value"))).alias("pts"),
         F.stddev_pop("value").alias("sd_pop"),
     )
     return g.select(*SERIES_KEY, F.transform("pts", lambda p: p["value"]).alias("xs"),
@@ -119,6 +119,13 @@ def smoothing_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] =
                     (F.col("level_") + h * F.col("step")).alias("forecast"), F.lit("smoothing").alias("method"))
 
 
+def _last_levels(xs: F.Column, n: F.Column, k: F.Column, alpha: float) -> F.Column:
+    """The smoothed levels after the first ``n - k`` to ``n - 1`` values of ``xs``: one pass over the
+    series, which each further level continues."""
+    return F.aggregate(F.slice(xs, n - k + 1, k - 1), F.array(_level_at(xs, n - k, alpha)),
+                       lambda acc, x: F.concat(acc, F.array(alpha * x + (1 - alpha) * F.element_at(acc, -1))))
+
+
 def _mean(arr: F.Column) -> F.Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + e) / F.size(arr)
 
@@ -129,18 +136,18 @@ def backtest_mae(series: DataFrame, cutoff=None, k_max: int = 4, alpha: float =
     two points get no row."""
     a = series_arrays(series, cutoff)
     a = a.withColumn("k", F.least(F.lit(k_max), F.col("n") - 1)).filter(F.col("n") - F.col("k") >= 2)
+    a = a.withColumn("levels", _last_levels(F.col("xs"), F.col("n"), F.col("k"), alpha))
     xs, n, k = F.col("xs"), F.col("n"), F.col("k")
     targets = F.sequence(n - k + 1, n)
     drift_err = F.transform(targets, lambda t: F.abs(
         F.element_at(xs, t) - (F.element_at(xs, t - 1)
                                + (F.element_at(xs, t - 1) - F.element_at(xs, 1)) / (t - 2))))
     smooth_err = F.transform(targets, lambda t: F.abs(
-        F.element_at(xs, t) - (_level_at(xs, t - 1, alpha) + _step_expr(xs, t - 1))))
-    a = a.select(*SERIES_KEY, "k", F.array(
-        F.struct(F.lit("fallback").alias("method"), _mean(drift_err).alias("mae")),
-        F.struct(F.lit("smoothing").alias("method"), _mean(smooth_err).alias("mae"))).alias("m"))
-    a = a.select(*SERIES_KEY, "k", F.inline("m"))
-    return a.select(*SERIES_KEY, "method", "mae", F.col("k").cast("int"))
+        F.element_at(xs, t) - (F.element_at("levels", t - n + k) + _step_expr(xs, t - 1))))
+    # Expanded from plain columns: an array of both errors would be computed a second time, to test
+    # that it isn't empty, with the series taken apart anew for every value read.
+    a = a.select(*SERIES_KEY, F.col("k").cast("int").alias("k"), _mean(drift_err).alias("fallback"), _mean(smooth_err).alias("smoothing"))
+    return a.unpivot([*SERIES_KEY, "k"], ["fallback", "smoothing"], "method", "mae").select(*SERIES_KEY, "method", "mae", "k")
 
 
 def ensemble_forecast(series: DataFrame, cutoff=None, horizons: Sequence[int] = HORIZONS,
