@@ -3,6 +3,7 @@
 import datetime as dt
 
 from weeklens.operators import forecast
+from weeklens.plans import outlook
 
 
 def _plan(df) -> str:
@@ -15,3 +16,13 @@ def test_backtest_takes_each_series_apart_once(spark):
     errors = forecast.backtest_mae(series)
     assert not [line for line in _plan(errors).splitlines() if "Filter" in line and "element_at" in line]
     assert {r["method"]: r["k"] for r in errors.collect()} == {"fallback": 4, "smoothing": 4}
+
+
+def test_outlook_groups_the_series_once(spark, small):
+    series = outlook.weekly_series(spark, small)
+    assert _plan(forecast.forecast_outlook(series)).count("Aggregate [") == _plan(series).count("Aggregate [") + 1
+
+
+def test_dashboard_table_reads_the_facts_once(spark, small):
+    table = outlook.DashboardRun(spark, small).table()
+    assert _plan(table).count("Relation [") == 2  # the facts, for their products, and the product master
