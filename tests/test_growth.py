@@ -2,14 +2,30 @@
 
 import datetime as dt
 
+from weeklens import session
 from weeklens.operators import forecast
 from weeklens.plans import outlook
+from weeklens.sources.tables import Exports
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_shuffles_get_as_many_partitions_as_the_tables_need(spark, small, monkeypatch):
+    Exports(spark, small)
+    before, stored = session.shuffle_partitions(spark), session.stored_bytes(spark, f"{small}/export_rows.parquet")
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", stored // (2 * before))
+    try:
+        Exports(spark, small)
+        assert session.shuffle_partitions(spark) >= 2 * before
+        spread = spark.range(100_000).repartition("id").rdd.getNumPartitions()
+        assert spread <= session.shuffle_partitions(spark)  # small ones are merged again
+    finally:
+        spark.conf.unset(session.PARTITIONS_CONF)
+    assert session.stored_bytes(spark, f"{small}/no_such_table.parquet") == 0
+
+
 def test_backtest_takes_each_series_apart_once(spark):
     rows = [("asin", "V1", "A1", "GMS", dt.date(2024, 1, 7) + dt.timedelta(days=7 * i), float(i * i % 7)) for i in range(9)]
     series = spark.createDataFrame(rows, "level string, vendor_code string, asin string, metric string, week_start date, value double")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from weeklens.functions.values import round_half_even, safe_div
 from weeklens.operators.levels import entity_id, nsjoin
+from weeklens.session import shuffle_partitions
 
 SERIES_KEY = ["level", "vendor_code", "asin", "metric"]
 HORIZONS = (4, 6, 12)
@@ -211,12 +212,12 @@ def series_reliability(series: DataFrame) -> DataFrame:
 def _fit_series(points: DataFrame, fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fit`` to frames that hold the points of many whole series, in order of week.
 
-    Points are hash-partitioned by series into a fixed number of partitions (the session's
-    shuffle partitions, at least twice the cores), as adaptive execution would merge
+    Points are hash-partitioned by series into a fixed number of partitions (those a shuffle
+    starts with, at least twice the cores), as adaptive execution would merge
     partitions that are small by bytes but heavy to compute. A hash of the key leads the
     sort, which tells series apart at the first comparison."""
     spark = points.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    n = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     ordered = points.select(*SERIES_KEY, "week_start", "value", F.xxhash64(*SERIES_KEY).alias("series_hash")).repartition(
         n, "series_hash").sortWithinPartitions("series_hash", *SERIES_KEY, "week_start")
 
