@@ -3,7 +3,7 @@
 import datetime as dt
 
 from weeklens import session
-from weeklens.operators import forecast
+from weeklens.operators import forecast, ingest
 from weeklens.plans import outlook
 from weeklens.sources.tables import Exports
 
@@ -26,6 +26,13 @@ def test_shuffles_get_as_many_partitions_as_the_tables_need(spark, small, monkey
     assert session.stored_bytes(spark, f"{small}/no_such_table.parquet") == 0
 
 
+def test_restated_facts_copies_no_rows_to_count_distinct_ones(spark, small):
+    x = Exports(spark, small)
+    found = ingest.restated_facts(x.files, x.rows, x.cells, x.vendor_master, x.registry, x.aliases)
+    assert "Expand" not in _plan(found)
+    assert found.where("n_files >= 2 AND n_rows >= n_files AND n_values <= n_rows").count() == found.count() > 0
+
+
 def test_backtest_takes_each_series_apart_once(spark):
     rows = [("asin", "V1", "A1", "GMS", dt.date(2024, 1, 7) + dt.timedelta(days=7 * i), float(i * i % 7)) for i in range(9)]
     series = spark.createDataFrame(rows, "level string, vendor_code string, asin string, metric string, week_start date, value double")
