@@ -3,7 +3,7 @@
 import datetime as dt
 
 from weeklens import session
-from weeklens.operators import forecast, ingest
+from weeklens.operators import forecast, ingest, stats
 from weeklens.plans import outlook
 from weeklens.sources.tables import Exports
 
@@ -33,6 +33,14 @@ def test_restated_facts_copies_no_rows_to_count_distinct_ones(spark, small):
     assert found.where("n_files >= 2 AND n_rows >= n_files AND n_values <= n_rows").count() == found.count() > 0
 
 
+def test_outlier_flags_leave_the_facts_where_they_are(spark):
+    facts = spark.createDataFrame([("V", f"A{i}", "m", dt.date(2024, 1, 7), float(i if i < 40 else 9999)) for i in range(41)],
+                                  "vendor_code string, asin string, metric string, week_start date, value double")
+    flags = stats.outlier_flags(facts)
+    assert _plan(flags).count("rightHint=(strategy=broadcast)") >= 2
+    assert [r["asin"] for r in flags.where("is_outlier").collect()] == ["A40"]
+
+
 def test_backtest_takes_each_series_apart_once(spark):
     rows = [("asin", "V1", "A1", "GMS", dt.date(2024, 1, 7) + dt.timedelta(days=7 * i), float(i * i % 7)) for i in range(9)]
     series = spark.createDataFrame(rows, "level string, vendor_code string, asin string, metric string, week_start date, value double")
