@@ -3,7 +3,7 @@
 import datetime as dt
 
 from weeklens import session
-from weeklens.operators import forecast, ingest, stats
+from weeklens.operators import forecast, ingest, loads, stats
 from weeklens.plans import outlook
 from weeklens.sources.tables import Exports
 
@@ -41,6 +41,15 @@ def test_outlier_flags_leave_the_facts_where_they_are(spark):
     assert [r["asin"] for r in flags.where("is_outlier").collect()] == ["A40"]
 
 
+def test_a_first_load_equals_a_merge_into_nothing(spark, small):
+    x = Exports(spark, small)
+    best = loads.best_candidates(ingest.fact_candidates(x.rows, x.cells, x.vendor_master, x.registry, x.aliases), x.files)
+    first, merged = loads.first_facts(best), loads.merge_facts(best.limit(0), best)
+    assert "Aggregate" not in _plan(loads.first_facts(spark.createDataFrame([], best.schema)))
+    assert first.columns == merged.columns
+    assert first.exceptAll(merged).isEmpty() and merged.exceptAll(first).isEmpty()
+
+
 def test_backtest_takes_each_series_apart_once(spark):
     rows = [("asin", "V1", "A1", "GMS", dt.date(2024, 1, 7) + dt.timedelta(days=7 * i), float(i * i % 7)) for i in range(9)]
     series = spark.createDataFrame(rows, "level string, vendor_code string, asin string, metric string, week_start date, value double")
