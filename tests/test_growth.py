@@ -26,6 +26,12 @@ def test_shuffles_get_as_many_partitions_as_the_tables_need(spark, small, monkey
     assert session.stored_bytes(spark, f"{small}/no_such_table.parquet") == 0
 
 
+def test_tasks_read_no_more_of_the_stored_rows_than_they_can_hold(spark, small):
+    spark.conf.set(session.SPLIT_CONF, "128m")
+    Exports(spark, small)
+    assert int(spark.conf.get(session.SPLIT_CONF).removesuffix("b")) == session.BYTES_PER_SPLIT
+
+
 def test_restated_facts_copies_no_rows_to_count_distinct_ones(spark, small):
     x = Exports(spark, small)
     found = ingest.restated_facts(x.files, x.rows, x.cells, x.vendor_master, x.registry, x.aliases)
