@@ -32,6 +32,12 @@ def test_tasks_read_no_more_of_the_stored_rows_than_they_can_hold(spark, small):
     assert int(spark.conf.get(session.SPLIT_CONF).removesuffix("b")) == session.BYTES_PER_SPLIT
 
 
+def test_merged_partitions_are_no_larger_than_a_task_can_sort(spark, small):
+    spark.conf.set(session.MERGED_CONF, "64m")
+    Exports(spark, small)
+    assert int(spark.conf.get(session.MERGED_CONF).removesuffix("b")) == session.BYTES_PER_MERGED
+
+
 def test_restated_facts_copies_no_rows_to_count_distinct_ones(spark, small):
     x = Exports(spark, small)
     found = ingest.restated_facts(x.files, x.rows, x.cells, x.vendor_master, x.registry, x.aliases)
