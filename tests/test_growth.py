@@ -38,6 +38,26 @@ def test_merged_partitions_are_no_larger_than_a_task_can_sort(spark, small):
     assert int(spark.conf.get(session.MERGED_CONF).removesuffix("b")) == session.BYTES_PER_MERGED
 
 
+def test_summaries_copy_a_fact_once_for_each_pair_of_its_parts(spark):
+    weeks = [dt.date(2024, 1, 7), dt.date(2024, 1, 14)]
+    rows = [(f"f{i % 3}", f"m{i % 4}" if i % 5 else None, f"V{i % 2}", f"A{i % 7}" if i % 7 else None, weeks[i % 2]) for i in range(60)]
+    facts = spark.createDataFrame([(*r, f"W{r[4].day}") for r in rows],
+                                  "source_file string, metric string, vendor_code string, asin string, week_start date, week_label string")
+    summaries = ingest.ingestion_summaries(facts)
+    copies = [line for line in _plan(summaries).splitlines() if "Expand [" in line][-1]
+    assert copies.count("], [") <= 6  # six kinds of pairs, and the columns behind them
+    group = {"file": lambda r: r[0], "metric": lambda r: r[1], "vendor": lambda r: r[2],
+             "asin": lambda r: r[3] and f"{r[2]}_{r[3]}", "week": lambda r: f"W{r[4].day}", "overall": lambda r: None}
+    expected = set()
+    for grain, of in group.items():
+        for key in {of(r) for r in rows} - ({None} if grain == "asin" else set()):
+            own = [r for r in rows if of(r) == key]
+            counts = [len({r[c] for r in own} - {None}) for c in (2, 3, 4, 1)]
+            expected.add((grain, key, len(own), *counts, min(r[4] for r in own), max(r[4] for r in own)))
+    found = [tuple(r) for r in summaries.collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
 def test_restated_facts_copies_no_rows_to_count_distinct_ones(spark, small):
     x = Exports(spark, small)
     found = ingest.restated_facts(x.files, x.rows, x.cells, x.vendor_master, x.registry, x.aliases)
